@@ -90,13 +90,15 @@ def fit_vocabulary_frame(
         field_no[F.col("field")].alias("field_no"),
         (F.row_number().over(within) - 1).cast("int").alias("idx"),
     )
-    sizes = Window.orderBy("field_no").rowsBetween(Window.unboundedPreceding, -1)
-    per_field = ranked.groupBy("field", "field_no").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_field.select(
-        "field", F.coalesce(F.sum("n").over(sizes), F.lit(0)).cast("int").alias("offset")
-    )
-    return ranked.join(offsets, "field").select(
-        "field", "value", "idx", (F.col("idx") + F.col("offset")).cast("int").alias("pos")
+    # Offsets of each field's block: the counts per field are one tiny aggregate.
+    sizes = {r["field"]: int(r["n"]) for r in ranked.groupBy("field").count().withColumnRenamed("count", "n").collect()}
+    offset, offsets = 0, []
+    for f in fields:
+        offsets += [F.lit(f), F.lit(offset)]
+        offset += sizes.get(f, 0)
+    offset_of = F.create_map(*offsets)
+    return ranked.select(
+        "field", "value", "idx", (F.col("idx") + offset_of[F.col("field")]).cast("int").alias("pos")
     )
 
 

@@ -73,7 +73,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Returns the lines with ``outcome`` ('header', 'read' or 'reject'), ``reason`` for
     rejects, and the typed read columns (null unless the line is a read).
     """
-    headers = bounded_broadcast(file_headers(lines))
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = bounded_broadcast(file_headers(lines), bound=first_lines)
     joined = spread(lines).join(headers, "export_file", "left")
     # Three projections: split once, unquote each field once, then type.  Keeping them
     # apart stops the optimizer from inlining the split into every field expression.

@@ -14,13 +14,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(
+    small: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``small`` for broadcast only when its row count is proven to be at most ``limit``.
 
-    The count runs one cheap job; beyond the limit the frame is returned unchanged and
-    the planner falls back to a shuffle join.
+    ``bound`` is an optional frame with at least as many rows as ``small`` that is
+    cheaper to count (for example before a de-duplication).  The check stops reading
+    after ``limit + 1`` rows; beyond the limit the frame is returned unchanged and the
+    planner falls back to a shuffle join.
     """
-    n = small.count()
+    n = (bound if bound is not None else small).limit(limit + 1).count()
     return F.broadcast(small) if n <= limit else small
 
 

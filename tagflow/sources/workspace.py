@@ -9,15 +9,23 @@ machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raise when the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``, shared storage) and an error
+    says so when it is not.  In local mode, where every task runs on this machine, an
+    unset folder is replaced by a fresh temporary one for the session.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagflow-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -26,6 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to; return it."""
+    return checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A folder for ``job`` under the checkpoint root, distinct per input ``keys``.
 
