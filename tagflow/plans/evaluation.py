@@ -156,11 +156,11 @@ def holdout_errors(split: DataFrame, models: dict) -> DataFrame:
     w_r = F.element_at(weights, slot)
     score = F.aggregate("active", F.element_at(intercepts, slot), lambda acc, p: acc + F.element_at(w_r, p + 1))
     err = F.abs(1 - F.try_divide(F.col("label"), score))
-    return split.groupBy(F.col("repeat").cast("int").alias("repeat")).agg(
+    return split.groupBy("repeat").agg(
         F.count(F.when(F.col("is_train"), F.lit(1))).alias("n_train"),
         F.count(F.when(~F.col("is_train"), F.lit(1))).alias("n_test"),
         F.avg(F.when(~F.col("is_train"), err)).alias("test_error"),
-    )
+    ).select(F.col("repeat").cast("int").alias("repeat"), "n_train", "n_test", "test_error")
 
 
 def holdout_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

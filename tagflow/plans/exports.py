@@ -158,23 +158,52 @@ def feature_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after each stage of the CSV job, from raw lines to conversion rows."""
-    raw = lines(spark, data_dir)
-    classified = ex.classify_lines(raw)
-    reads = classified.where(F.col("outcome") == "read").select(*ex.READ_COLUMNS)
-    tags = lifecycle.tag_lifecycles(reads)
-    return stage_counts(
-        spark,
-        [
-            ("lines", raw),
-            ("header_lines", classified.where(F.col("outcome") == "header")),
-            ("rejected", classified.where(F.col("outcome") == "reject")),
-            ("reads", reads),
-            ("tags", tags),
-            ("sold_tags", tags.where(F.col("sold") == 1)),
-            ("tag_days", tags.select(F.datediff(F.to_date("last_ts"), F.to_date("first_ts")) + 1).toDF("n")),
-            ("presence", presence.daily_presence(tags)),
-            ("conversion", presence.conversion_rate(tags)),
-        ],
-        weights={"tag_days": "n"},
+    """Row counts after each stage of the CSV job, from raw lines to conversion rows.
+
+    The raw lines are read and classified once: the line-level counts are observed on
+    the same pass that builds the lifecycles, and every later count comes from the
+    lifecycle table (one row per tag), which is written to the checkpoint folder.
+    """
+    from pyspark.sql import Observation
+
+    from tagflow.plans.training import settle
+
+    outcome = F.col("outcome")
+    seen = Observation("export_line_counts")
+    classified = ex.classify_lines(lines(spark, data_dir)).observe(
+        seen,
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(outcome == "header", 1)).alias("header_lines"),
+        F.count(F.when(outcome == "reject", 1)).alias("rejected"),
+        F.count(F.when(outcome == "read", 1)).alias("reads"),
+    )
+    reads = classified.where(outcome == "read").select(*ex.READ_COLUMNS)
+    tags = settle(lifecycle.tag_lifecycles(reads))
+    line_counts = seen.get
+    counted = spark.createDataFrame(
+        [(k, int(line_counts[k])) for k in ("lines", "header_lines", "rejected", "reads")], "stage string, n long"
+    )
+    return counted.unionByName(
+        stage_counts(
+            spark,
+            [
+                ("tags", tags),
+                ("sold_tags", tags.where(F.col("sold") == 1)),
+                ("tag_days", tags.select((F.datediff(F.to_date("last_ts"), F.to_date("first_ts")) + 1).alias("n"))),
+                ("presence", presence.daily_presence(tags)),
+                ("conversion", presence.conversion_rate(tags)),
+            ],
+            weights={"tag_days": "n"},
+        )
     )
+
+
+def export_incremental_lifecycle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export files one by one into a lifecycle table keyed by serial; return it.
+
+    Files already merged by an earlier run are skipped, so re-running resumes.
+    """
+    from tagflow.streaming.lifecycle_merge import merge_export_files
+
+    root = work_dir(spark, "lifecycle_merge", data_dir)
+    return merge_export_files(spark, lines(spark, data_dir), root).lifecycles()

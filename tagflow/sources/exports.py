@@ -119,14 +119,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(reason.isNotNull(), F.lit("reject"))
         .otherwise(F.lit("read"))
     )
-    return staged.select(
-        "export_file",
-        "line_no",
-        "line",
+    row = F.struct(
+        F.col("export_file"),
+        F.col("line_no"),
+        F.col("line"),
         outcome.alias("outcome"),
         reason.alias("reason"),
-        *READ_COLUMNS[2:],
+        *[F.col(c) for c in READ_COLUMNS[2:]],
     )
+    # Emitting the classified row through a generator keeps later filters on
+    # ``outcome`` above it: pushed below, they would parse every line a second time.
+    return staged.select(F.inline(F.array(row)))
 
 
 def export_reads(lines: DataFrame) -> DataFrame:

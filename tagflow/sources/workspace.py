@@ -47,3 +47,28 @@ def work_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tagflow/{job}/{digest}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed(spark: SparkSession, table_path: str) -> bool:
+    """Whether a Spark write to ``table_path`` finished (its ``_SUCCESS`` marker is there)."""
+    return exists(spark, f"{table_path}/_SUCCESS")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

@@ -1,0 +1,37 @@
+"""Versioned summary tables under a folder: ``v{n}/state`` plus side tables per version."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagflow.sources.workspace import child_names, committed
+
+
+class VersionedTable:
+    """Version ``n`` lives in ``{root}/v{n}``; it is committed when ``{root}/v{n}/state`` is.
+
+    Side tables of a version (for example the files it merged) are written before the
+    state, so a committed state always comes with them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def path(self, version: int, part: str = "state") -> str:
+        return f"{self.root}/v{version}/{part}"
+
+    def versions(self) -> list[int]:
+        names = [n for n in child_names(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
+        return sorted(int(n[1:]) for n in names if committed(self.spark, self.path(int(n[1:]))))
+
+    def latest(self) -> int:
+        v = self.versions()
+        return v[-1] if v else 0
+
+    def read(self, version: int, part: str = "state", schema: str | None = None) -> DataFrame:
+        if version == 0:
+            return self.spark.createDataFrame([], schema or self.schema)
+        return self.spark.read.parquet(self.path(version, part))
+
+    def write(self, version: int, df: DataFrame, part: str = "state") -> None:
+        df.write.mode("overwrite").parquet(self.path(version, part))

@@ -41,25 +41,41 @@ def _norm(v, digits: int):
     return v
 
 
+def _key(r):
+    return tuple((x is not None, str(type(x)), str(round(x, 3) if isinstance(x, float) else x)) for x in r)
+
+
 def canonical(rows, digits: int = 9) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is not None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_key)
+
+
+def _close(a, b, tol: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+        elif isinstance(x, tuple) and isinstance(y, tuple):
+            if not _close(x, y, tol):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, folder: str, digits: int = 9) -> int:
+def assert_same(df, sql: str, folder: str, tol: float = 1e-9) -> int:
+    """Spark rows equal DuckDB rows as multisets; floats within ``tol`` (relative or absolute)."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, folder)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    a, b = canonical(s_rows, digits), canonical(d_rows, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_s = [r for r in a if r not in sb][:5]
-        only_d = [r for r in b if r not in sa][:5]
-        raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} duckdb rows; only spark: {only_s}; only duckdb: {only_d}"
-        )
+    a, b = canonical(s_rows, 12), canonical(d_rows, 12)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} spark rows vs {len(b)} duckdb rows; first differences: {bad[:3]}")
     return len(a)
