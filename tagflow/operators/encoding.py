@@ -44,13 +44,14 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def fit_vocabulary_frame(
-    df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None
-) -> DataFrame:
-    """Vocabulary as a DataFrame ``field, value, idx, pos``, computed by Spark."""
+def ranked_values(df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None) -> DataFrame:
+    """Distinct values of each field with their rank ``idx`` inside the field.
+
+    One scan of ``df`` (all fields unpivoted together), a distinct, and a window per field
+    over the distinct values only.
+    """
     fixed = FIXED_DOMAINS if fixed is None else fixed
     spark = df.sparkSession
-    order = {f: i for i, f in enumerate(fields)}
     learned = [f for f in fields if f not in fixed]
     parts = []
     if learned:
@@ -71,35 +72,37 @@ def fit_vocabulary_frame(
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    field_no = F.create_map(*[x for f in fields for x in (F.lit(f), F.lit(order[f]))])
     numeric = F.col("field").isin(list(NUMERIC_FIELDS))
-    fixed_rank = F.create_map(
-        *[x for f, vs in fixed.items() for i, v in enumerate(vs) for x in (F.lit(f + NULL_KEY + v), F.lit(i))]
-    ) if fixed_rows else None
     sort_num = F.when(numeric, F.col("value").try_cast("long"))
-    if fixed_rank is not None:
+    if fixed_rows:
+        fixed_rank = F.create_map(
+            *[x for f, vs in fixed.items() for i, v in enumerate(vs) for x in (F.lit(f + NULL_KEY + v), F.lit(i))]
+        )
         sort_fixed = F.try_element_at(fixed_rank, F.concat(F.col("field"), F.lit(NULL_KEY), F.col("value")))
     else:
         sort_fixed = F.lit(None).cast("int")
     within = Window.partitionBy("field").orderBy(
         sort_fixed.asc_nulls_first(), sort_num.asc_nulls_first(), F.col("value").asc_nulls_first()
     )
-    ranked = values.select(
-        "field",
-        "value",
-        field_no[F.col("field")].alias("field_no"),
-        (F.row_number().over(within) - 1).cast("int").alias("idx"),
-    )
-    # Offsets of each field's block: the counts per field are one tiny aggregate.
-    sizes = {r["field"]: int(r["n"]) for r in ranked.groupBy("field").count().withColumnRenamed("count", "n").collect()}
-    offset, offsets = 0, []
+    return values.select("field", "value", (F.row_number().over(within) - 1).cast("int").alias("idx"))
+
+
+def _positions(rows: list[tuple[str, str | None, int]], fields: list[str]) -> list[tuple[str, str | None, int, int]]:
+    sizes: dict[str, int] = {}
+    for f, _, _ in rows:
+        sizes[f] = sizes.get(f, 0) + 1
+    offsets, total = {}, 0
     for f in fields:
-        offsets += [F.lit(f), F.lit(offset)]
-        offset += sizes.get(f, 0)
-    offset_of = F.create_map(*offsets)
-    return ranked.select(
-        "field", "value", "idx", (F.col("idx") + offset_of[F.col("field")]).cast("int").alias("pos")
-    )
+        offsets[f] = total
+        total += sizes.get(f, 0)
+    return sorted(((f, v, i, i + offsets[f]) for f, v, i in rows), key=lambda e: e[3])
+
+
+def fit_vocabulary_frame(
+    df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Vocabulary as a DataFrame ``field, value, idx, pos``."""
+    return fit_vocabulary(df, fields, fixed).frame(df.sparkSession)
 
 
 @dataclass
@@ -144,18 +147,19 @@ class Vocabulary:
         return fields, values
 
 
-def collect_vocabulary(frame: DataFrame, fields: list[str], limit: int = MAX_VOCABULARY) -> Vocabulary:
-    """Bring a vocabulary frame to the driver after checking its size."""
-    n = frame.count()
-    if n > limit:
-        raise ValueError(f"vocabulary has {n} entries, above the limit of {limit}")
-    rows = frame.orderBy("pos").collect()
-    return Vocabulary(fields, [(r["field"], r["value"], int(r["idx"]), int(r["pos"])) for r in rows])
-
+def fit_vocabulary(
+    df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None, limit: int = MAX_VOCABULARY
+) -> Vocabulary:
+    """Fit a vocabulary over ``df`` for ``fields`` (month fixed to 12 slots by default).
 
-def fit_vocabulary(df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None) -> Vocabulary:
-    """Fit a vocabulary over ``df`` for ``fields`` (month fixed to 12 slots by default)."""
-    return collect_vocabulary(fit_vocabulary_frame(df, fields, fixed), fields)
+    The ranked values are computed by Spark and collected in one job, reading at most
+    ``limit + 1`` rows so an unexpectedly large vocabulary fails fast instead of flooding
+    the driver.
+    """
+    rows = ranked_values(df, fields, fixed).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"vocabulary has more than {limit} entries")
+    return Vocabulary(fields, _positions([(r["field"], r["value"], int(r["idx"])) for r in rows], fields))
 
 
 def active_positions(vocab: Vocabulary) -> Column:

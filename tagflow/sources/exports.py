@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.timeparse import export_time, sold_flag
-from tagflow.sources.tables import bounded_broadcast, spread
+from tagflow.sources.tables import BROADCAST_ROW_LIMIT, spread
 
 # Field positions of an export line, as its header names them:
 # epc,event_time,reader,antenna,status,zone,rssi,product_group,sku,price,store,brand,description,department
@@ -67,15 +67,32 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_lookup(lines: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Line 1 of each file as a broadcast lookup, or a plain frame beyond ``limit`` files.
+
+    A broadcast brings the small side to the driver anyway, so the line-1 rows are
+    collected once (reading at most ``limit + 1`` of them) and broadcast from there; the
+    main job then does not compute them again.  With more files than ``limit`` the
+    lookup stays distributed and the planner joins by shuffle.
+    """
+    rows = lines.where(F.col("line_no") == 1).select("export_file", "line").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return file_headers(lines)
+    first = {}
+    for r in rows:
+        first.setdefault(r["export_file"], r["line"])
+    spark = lines.sparkSession
+    table = spark.createDataFrame(sorted(first.items()), "export_file string, header string")
+    return F.broadcast(table)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Classify every export line once.
 
     Returns the lines with ``outcome`` ('header', 'read' or 'reject'), ``reason`` for
     rejects, and the typed read columns (null unless the line is a read).
     """
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = bounded_broadcast(file_headers(lines), bound=first_lines)
-    joined = spread(lines).join(headers, "export_file", "left")
+    joined = spread(lines).join(header_lookup(lines), "export_file", "left")
     # Three projections: split once, unquote each field once, then type.  Keeping them
     # apart stops the optimizer from inlining the split into every field expression.
     split = joined.select(
