@@ -48,15 +48,25 @@ def zone_support(features: DataFrame, min_rows: int = MIN_ZONE_ROWS) -> DataFram
     )
 
 
+def drop_zones(df: DataFrame, zones: tuple[str, ...] | list[str]) -> DataFrame:
+    """Remove rows of the named zones; names absent from the data are ignored, null stays."""
+    if not zones:
+        return df
+    return df.where(F.col("zone").isNull() | ~F.col("zone").isin(list(zones)))
+
+
+def drop_high_labels(df: DataFrame, max_z: float = MAX_Z, label: str = "label") -> DataFrame:
+    """Keep rows whose label is strictly below ``max_z`` (one-sided: low outliers stay)."""
+    return df.where(F.col(label) < F.lit(max_z))
+
+
 def supported_zone_sales(
     features: DataFrame, min_rows: int = MIN_ZONE_ROWS, deny: tuple[str, ...] = DENIED_ZONES
 ) -> DataFrame:
     """Feature rows of supported zones outside the deny-list; a supported null zone stays."""
     kept = zone_support(features, min_rows).where("supported").select(F.col("zone").alias("_zone"))
     rows = features.join(kept, features["zone"].eqNullSafe(kept["_zone"]), "left_semi")
-    if deny:
-        rows = rows.where(F.col("zone").isNull() | ~F.col("zone").isin(list(deny)))
-    return rows
+    return drop_zones(rows, deny)
 
 
 def standardize(df: DataFrame, stats: LabelStats, label: str = "label", out: str = "label") -> DataFrame:
@@ -83,6 +93,4 @@ def prepare_zone_sales(
     stats = stats or label_stats(features)
     rows = supported_zone_sales(features, min_rows, deny).withColumn("units", F.col("label"))
     rows = standardize(rows, stats, label="units", out="label")
-    return rows.where(F.col("label") < F.lit(max_z)).select(
-        *CALENDAR_FIELDS, "zone", "units", "label"
-    )
+    return drop_high_labels(rows, max_z).select(*CALENDAR_FIELDS, "zone", "units", "label")

@@ -1,8 +1,8 @@
-"""Row counts of pipeline stages, for monitoring a run."""
+"""Row counts and previews of pipeline stages, for monitoring a run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,13 @@ def stage_counts(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (ascending, nulls first), numbered by ``rank``.
+
+    A top-n: each task keeps its best ``n`` rows and only those meet in the final sort.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    top = df.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)

@@ -36,6 +36,11 @@ def holdout_split(rows: DataFrame, repeats: int = 5, train_share: int = TRAIN_SH
     )
 
 
+def residuals(scored: DataFrame, actual: str = "actual", pred: str = "prediction") -> DataFrame:
+    """Add ``residual`` = actual - prediction."""
+    return scored.withColumn("residual", F.col(actual) - F.col(pred))
+
+
 def row_errors(scored: DataFrame, actual: str = "actual", pred: str = "prediction") -> DataFrame:
     """Squared, absolute, squared-log and the two relative errors of each row."""
     return scored.select(

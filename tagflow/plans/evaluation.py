@@ -21,22 +21,15 @@ def score_sales_rows(trained: training.Trained) -> DataFrame:
     """Prepared rows with score (z scale) and prediction (units) under a trained model."""
     model = trained.model
     score = model.score("active")
-    return trained.rows.select(
+    scored = trained.rows.select(
         *CALENDAR_FIELDS,
         "zone",
         F.col("units").alias("actual"),
         model.predict(score).alias("prediction"),
         F.col("label").alias("actual_z"),
         score.alias("prediction_z"),
-    ).select(
-        *CALENDAR_FIELDS,
-        "zone",
-        "actual",
-        "prediction",
-        (F.col("actual") - F.col("prediction")).alias("residual"),
-        "actual_z",
-        "prediction_z",
     )
+    return evaluate.residuals(scored).select(*SCORED_COLUMNS)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

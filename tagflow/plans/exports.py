@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators import lifecycle, presence, sales
-from tagflow.operators.counts import stage_counts
+from tagflow.operators.counts import preview, stage_counts
 from tagflow.sources import exports as ex
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
 from tagflow.sources.tables import table
@@ -131,13 +131,8 @@ def conversion_feature_extraction(spark: SparkSession, data_dir: str) -> DataFra
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` conversion feature rows in calendar order, ranked."""
-    order = [F.col(c).asc_nulls_first() for c in ["year", "month", "day_of_month", "zone", "product_group"]]
-    top = conversion_features(spark, data_dir).orderBy(*order).limit(n)
-    from pyspark.sql import Window
-
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *CONVERSION_FEATURE_SCHEMA.names
-    )
+    order = ["year", "month", "day_of_month", "zone", "product_group"]
+    return preview(conversion_features(spark, data_dir), n, order)
 
 
 def feature_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def read_export_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     written as many moderate files, the usual layout of reader exports.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     split = raw.select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("export_file"),
         F.split(F.col("value"), r"\r?\n").alias("_lines"),

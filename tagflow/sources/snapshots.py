@@ -85,6 +85,15 @@ def sold_only(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("value.status.value") == F.lit("Sold"))
 
 
+def query_snapshots(snapshots: DataFrame, predicate: str) -> DataFrame:
+    """Filter documents with a SQL predicate over their nested fields.
+
+    For example ``"value.groupId = 3 AND value.status.value = 'Sold'"``; the predicate is
+    an ordinary filter, so it reaches the scan like any other.
+    """
+    return snapshots.where(F.expr(predicate))
+
+
 def flatten(snapshots: DataFrame, with_price: bool = False) -> DataFrame:
     """One sighting per document: ``snapshot_id, serial, ts, zone, product_group, sold``.
 

@@ -174,3 +174,21 @@ def test_incremental_merge_equals_batch_and_resumes(spark, odd_dir, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     # Running again merges nothing new.
     assert merge_export_files(spark, raw, root).latest() == len(files)
+
+
+def test_raw_csv_files_read_with_line_numbers(spark, scratch):
+    import os
+
+    # Export files made up for the test, one with a final line break and one without.
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/one.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + line("A", "1/2/24 3:04", "Sold", "Café Corner", "g") + "\n\n")
+    with open(f"{scratch}/csv/two.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + line("B", "1/2/24 3:05", "InStore", "TV", "g"))
+    lines = ex.read_export_text(spark, [f"{scratch}/csv/one.csv", f"{scratch}/csv/two.csv"])
+    got = sorted((r["export_file"], r["line_no"], r["line"][:3]) for r in lines.collect())
+    assert got == [("one.csv", 1, "epc"), ("one.csv", 2, "A,1"), ("one.csv", 3, ""), ("two.csv", 1, "epc"), ("two.csv", 2, "B,1")]
+    reads = {r["serial"]: r["zone"] for r in ex.export_reads(lines).collect()}
+    assert reads == {"A": "Café Corner", "B": "TV"}
+    rejects = [(r["export_file"], r["line_no"], r["reason"]) for r in ex.export_rejects(lines).collect()]
+    assert rejects == [("one.csv", 3, "short")]

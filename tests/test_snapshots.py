@@ -151,3 +151,8 @@ def test_approx_quantiles_rank_within_tolerance(spark, odd_dir):
         ranks = [i + 1 for i, v in enumerate(vals) if v == r["value"]]
         assert ranks, "value must occur in the zone"
         assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_query_snapshots_with_a_sql_predicate(hand_docs):
+    got = sn.query_snapshots(hand_docs, "value.groupId = 3 AND value.status.value = 'Sold'")
+    assert sorted(r["snapshot_id"] for r in got.collect()) == ["id2", "id4", "id7"]
