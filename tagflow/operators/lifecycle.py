@@ -70,13 +70,17 @@ def tag_lifecycles(reads: DataFrame) -> DataFrame:
     return lifecycles_from_state(lifecycle_state(reads))
 
 
-def state_summary(reads: DataFrame, with_price: bool = False) -> DataFrame:
-    """Mergeable per-tag summary of snapshot reads: ``serial, first, last`` structs."""
+def state_summary(reads: DataFrame, with_price: bool = False, with_count: bool = False) -> DataFrame:
+    """Mergeable per-tag summary of snapshot reads: ``serial, first, last`` structs.
+
+    ``with_count`` adds ``n_docs``, the number of reads summarised.
+    """
     order = [F.col(c) for c in STATE_ORDER]
     last_key = order + ([F.col("price")] if with_price else [])
-    return reads.groupBy("serial").agg(
-        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*last_key)).alias("last")
-    )
+    aggs = [F.min(F.struct(*order)).alias("first"), F.max(F.struct(*last_key)).alias("last")]
+    if with_count:
+        aggs.append(F.count(F.lit(1)).alias("n_docs"))
+    return reads.groupBy("serial").agg(*aggs)
 
 
 def merge_state_summaries(*states: DataFrame) -> DataFrame:

@@ -155,30 +155,46 @@ def feature_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after each stage of the CSV job, from raw lines to conversion rows.
 
-    The raw lines are read and classified once: the line-level counts are observed on
-    the same pass that builds the lifecycles, and every later count comes from the
-    lifecycle table (one row per tag), which is written to the checkpoint folder.
+    The raw lines are read and classified once.  One aggregation keyed by serial builds
+    the lifecycle summaries and, in the same pass, counts the header and rejected lines
+    (they all fall in the null-serial group, which map-side partial aggregation collapses).
+    The result is one row per tag, written to the checkpoint folder; every count comes
+    from it, so the counts stay exact when tasks are retried.
     """
-    from pyspark.sql import Observation
-
     from tagflow.plans.training import settle
 
     outcome = F.col("outcome")
-    seen = Observation("export_line_counts")
-    classified = ex.classify_lines(lines(spark, data_dir)).observe(
-        seen,
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(outcome == "header", 1)).alias("header_lines"),
-        F.count(F.when(outcome == "reject", 1)).alias("rejected"),
-        F.count(F.when(outcome == "read", 1)).alias("reads"),
+    is_read = outcome == "read"
+    key = F.struct(*[F.col(c) for c in lifecycle.LIFECYCLE_ORDER])
+    per_tag = settle(
+        ex.classify_lines(lines(spark, data_dir))
+        .groupBy(F.when(is_read, F.col("serial")).alias("serial"))
+        .agg(
+            F.min(F.when(is_read, key)).alias("first"),
+            F.max(F.when(is_read, key)).alias("last"),
+            F.count(F.when(is_read, 1)).alias("n_reads"),
+            F.count(F.when(outcome == "header", 1)).alias("n_header"),
+            F.count(F.when(outcome == "reject", 1)).alias("n_reject"),
+        )
     )
-    reads = classified.where(outcome == "read").select(*ex.READ_COLUMNS)
-    tags = settle(lifecycle.tag_lifecycles(reads))
-    line_counts = seen.get
-    counted = spark.createDataFrame(
-        [(k, int(line_counts[k])) for k in ("lines", "header_lines", "rejected", "reads")], "stage string, n long"
+    totals = per_tag.agg(
+        F.sum(F.col("n_reads") + F.col("n_header") + F.col("n_reject")).alias("lines"),
+        F.sum("n_header").alias("header_lines"),
+        F.sum("n_reject").alias("rejected"),
+        F.sum("n_reads").alias("reads"),
     )
-    return counted.unionByName(
+    line_counts = totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("stage"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("n"))
+                    for k in ("lines", "header_lines", "rejected", "reads")
+                ]
+            )
+        ).alias("s")
+    ).select("s.stage", "s.n")
+    tags = lifecycle.lifecycles_from_state(per_tag.where(F.col("serial").isNotNull()))
+    return line_counts.unionByName(
         stage_counts(
             spark,
             [

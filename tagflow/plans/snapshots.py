@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators import approx, cleaning, lifecycle, quality, sales
@@ -86,23 +86,27 @@ def snapshot_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_sold_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-day sold-only job: write features and the per-stage counts of the same run.
+    """The two-day sold-only job: write the features and the per-stage counts of the run.
 
-    Counts are collected with observations on the one job that writes the features, so
-    monitoring costs no extra pass over the documents.
+    The per-tag states carry their document count and are written once to the
+    checkpoint folder; the feature table and all counts derive from them, so the
+    documents are read once and the counts are exact under task retries.
     """
+    from tagflow.plans.training import settle
+
     root = work_dir(spark, "sold_sales_features", data_dir)
-    seen = [Observation(f"{s}_count") for s in ("documents", "tags", "zone_days")]
-    docs = sold_reads(spark, data_dir).observe(seen[0], F.count(F.lit(1)).alias("n"))
-    states = lifecycle.tag_states(docs).observe(seen[1], F.count(F.lit(1)).alias("n"))
-    zone_days = sales.zone_daily_sales(states).observe(seen[2], F.count(F.lit(1)).alias("n"))
+    docs = sold_reads(spark, data_dir)
+    summary = settle(lifecycle.state_summary(docs, with_count=True))
+    states = lifecycle.states_from_summary(summary)
+    zone_days = sales.zone_daily_sales(states)
     write_features(sales.sales_features(zone_days), f"{root}/features")
     written = read_features(spark, f"{root}/features", SALES_FEATURE_SCHEMA)
-    counts = [(s, int(o.get["n"])) for s, o in zip(("documents", "tags", "zone_days"), seen)]
-    counts.append(("features", written.count()))
-    spark.createDataFrame(counts, "stage string, n long").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/stage_counts"
+    counts = stage_counts(
+        spark,
+        [("documents", summary), ("tags", summary), ("zone_days", zone_days), ("features", written)],
+        weights={"documents": "n_docs"},
     )
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/stage_counts")
     return written
 
 
