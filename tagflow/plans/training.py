@@ -111,7 +111,7 @@ def conversion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_sales_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notebook training job: clean, fit with intercept on z-scores, save, report training error."""
+    """Zone sales training job: clean, fit with intercept on z-scores, save, report training error."""
     from tagflow.plans import evaluation
 
     trained, stats = sales_model(spark, data_dir)

@@ -21,7 +21,7 @@ def test_histogram_of_equal_values(spark):
     assert sum(r["n"] for r in rows) == 2
 
 
-def test_holdout_split_matches_reference_sql(spark, small_dir):
+def test_holdout_split_matches_duckdb_sql(spark, small_dir):
     assert_same(evaluation.holdout_split(spark, small_dir), evaluation_sql.HOLDOUT_SPLIT_SQL, small_dir)
 
 

@@ -151,7 +151,7 @@ def test_ingest_rerun_replaces(spark, small_dir):
     ],
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_export_jobs_match_reference_sql(spark, request, name, folder):
+def test_export_jobs_match_duckdb_sql(spark, request, name, folder):
     d = request.getfixturevalue(folder)
     assert_same(getattr(exports, name)(spark, d), getattr(exports_sql, name.upper() + "_SQL"), d)
 

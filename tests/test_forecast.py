@@ -11,7 +11,7 @@ from tests.oracle import assert_same
     ["request_dates", "forecast_domains", "forecast_grid", "saved_model_range_forecast", "saved_model_day_forecast"],
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_forecast_jobs_match_reference_sql(spark, request, name, folder):
+def test_forecast_jobs_match_duckdb_sql(spark, request, name, folder):
     d = request.getfixturevalue(folder)
     assert_same(getattr(forecasting, name)(spark, d), getattr(forecasting_sql, name.upper() + "_SQL"), d)
 

@@ -85,7 +85,7 @@ def test_scope_and_window_reach_the_scan(spark, small_dir):
     ],
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_snapshot_jobs_match_reference_sql(spark, request, name, folder):
+def test_snapshot_jobs_match_duckdb_sql(spark, request, name, folder):
     d = request.getfixturevalue(folder)
     assert_same(getattr(snapshots, name)(spark, d), getattr(snapshots_sql, name.upper() + "_SQL"), d)
 

@@ -100,7 +100,7 @@ def test_vocabulary_order_and_month_slots(spark):
 
 
 @pytest.mark.parametrize("name", ["conversion_vocabulary", "sales_vocabulary", "conversion_one_hot", "one_hot_decode"])
-def test_encoding_jobs_match_reference_sql(spark, small_dir, name):
+def test_encoding_jobs_match_duckdb_sql(spark, small_dir, name):
     assert_same(getattr(training, name)(spark, small_dir), getattr(training_sql, name.upper() + "_SQL"), small_dir)
 
 
