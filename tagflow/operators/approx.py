@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.sources.tables import bounded_broadcast
+
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 
@@ -19,7 +21,11 @@ def approx_distinct(
     every group with fewer than 100 distinct items is among them.
     """
     est = df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    # The small groups' keys are broadcast after a bounded count, so the rows of a hot
+    # group are never shuffled to one task by the semi-join.
+    small = bounded_broadcast(
+        est.where(F.col("est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    )
     on = None
     for k in keys:
         cond = df[k].eqNullSafe(small[f"_s_{k}"])

@@ -138,13 +138,11 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 def feature_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the conversion features as Parquet and as CSV with a header, read both back."""
     root = work_dir(spark, "feature_roundtrip", data_dir)
-    features = conversion_features(spark, data_dir)
-    write_features(features, f"{root}/columnar")
-    write_features(features, f"{root}/csv", fmt="csv")
+    write_features(conversion_features(spark, data_dir), f"{root}/columnar")
+    columnar = read_features(spark, f"{root}/columnar", CONVERSION_FEATURE_SCHEMA)
+    write_features(columnar, f"{root}/csv", fmt="csv")
     back = [
-        read_features(spark, f"{root}/columnar", CONVERSION_FEATURE_SCHEMA).select(
-            F.lit("columnar").alias("format"), "*"
-        ),
+        columnar.select(F.lit("columnar").alias("format"), "*"),
         read_features(spark, f"{root}/csv", CONVERSION_FEATURE_SCHEMA, fmt="csv").select(
             F.lit("csv").alias("format"), "*"
         ),

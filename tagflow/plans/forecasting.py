@@ -72,7 +72,7 @@ def conversion_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     and scored by the same plan as saved models (unseen values reject the request).
     """
     features = exports.conversion_feature_extraction(spark, data_dir)
-    model = training.train_conversion(features).model
+    model = training.train_conversion(features, settled=True).model
     terms = model.weights_frame(spark).where(F.col("field") != "intercept").select(
         F.lit(TRAINED_MODEL_ID).cast("long").alias("model_id"), "field", "value", "weight"
     )

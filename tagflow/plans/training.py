@@ -48,13 +48,13 @@ def encode_conversion(features: DataFrame) -> tuple[DataFrame, Vocabulary]:
 
 def conversion_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion feature rows with their active one-hot positions."""
-    rows, _ = encode_conversion(exports.conversion_features(spark, data_dir))
+    rows, _ = encode_conversion(settle(exports.conversion_features(spark, data_dir)))
     return rows
 
 
 def one_hot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded conversion rows decoded back into their feature columns."""
-    rows, vocab = encode_conversion(exports.conversion_features(spark, data_dir))
+    rows, vocab = encode_conversion(settle(exports.conversion_features(spark, data_dir)))
     return encoding.decode_one_hot(rows.select("active", "label"), vocab)
 
 
@@ -69,8 +69,8 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def train_conversion(features: DataFrame) -> Trained:
-    rows, vocab = encode_conversion(settle(features))
+def train_conversion(features: DataFrame, settled: bool = False) -> Trained:
+    rows, vocab = encode_conversion(features if settled else settle(features))
     model = linear.fit_linear(rows, vocab, **CONVERSION_SETTINGS)
     return Trained(rows, vocab, model)
 
@@ -104,7 +104,7 @@ def sales_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: features from the extraction job, fit, save, reload, weights."""
     features = exports.conversion_feature_extraction(spark, data_dir)
-    trained = train_conversion(features)
+    trained = train_conversion(features, settled=True)
     path = f"{work_dir(spark, 'conversion_model', data_dir)}/model"
     save_model(spark, trained.model, path)
     return _weights(spark, load_model(spark, path))
@@ -124,8 +124,8 @@ def zone_sales_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save, load in a fresh step, and score every feature row with the loaded model."""
-    features = exports.conversion_features(spark, data_dir)
-    trained = train_conversion(features)
+    features = settle(exports.conversion_features(spark, data_dir))
+    trained = train_conversion(features, settled=True)
     path = f"{work_dir(spark, 'conversion_model_roundtrip', data_dir)}/model"
     save_model(spark, trained.model, path)
     loaded = load_model(spark, path)
