@@ -126,3 +126,44 @@ def tag_days(lifecycles: DataFrame) -> DataFrame:
         "product_group",
         "sold",
     )
+
+
+def days_to_sale(lifecycles: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long sold items stayed in the store, per zone and product group.
+
+    For each sold tag, ``days`` = date of its last sighting - date of its first.  Per
+    (zone, product_group): ``n_sold``, ``mean_days``, ``median_days`` (approximate, a value
+    that occurs, rank error about 1 / accuracy) and ``max_days``.  All four aggregates
+    combine partially on the map side.
+    """
+    days = F.datediff(F.to_date("last_ts"), F.to_date("first_ts"))
+    sold = lifecycles.where(F.col("sold") == 1).select("zone", "product_group", days.alias("days"))
+    return sold.groupBy("zone", "product_group").agg(
+        F.count(F.lit(1)).alias("n_sold"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, accuracy).cast("int").alias("median_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+def seen_after_sale(reads: DataFrame) -> DataFrame:
+    """Tags with a ``Sold`` read followed by later sightings whose last read is not sold.
+
+    Such items were returned, or were read again after checkout.  One row per tag:
+    ``serial, sold_ts`` (its last sold read), ``last_ts``, ``days_after_sale``, the zone
+    of its first read and the group of its last read.
+    """
+    key = F.struct(*[F.col(c) for c in LIFECYCLE_ORDER])
+    per_tag = reads.groupBy("serial").agg(
+        F.max(F.when(F.col("sold") == 1, F.col("ts"))).alias("sold_ts"),
+        F.min(key).alias("first"),
+        F.max(key).alias("last"),
+    )
+    return per_tag.where(F.col("sold_ts").isNotNull() & (F.col("last.sold") == 0)).select(
+        "serial",
+        "sold_ts",
+        F.col("last.ts").alias("last_ts"),
+        F.datediff(F.to_date("last.ts"), F.to_date("sold_ts")).alias("days_after_sale"),
+        F.col("first.zone").alias("zone"),
+        F.col("last.product_group").alias("product_group"),
+    )

@@ -216,3 +216,13 @@ def export_incremental_lifecycle_merge(spark: SparkSession, data_dir: str) -> Da
 
     root = work_dir(spark, "lifecycle_merge", data_dir)
     return merge_export_files(spark, lines(spark, data_dir), root).lifecycles()
+
+
+def days_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first sighting to sale of sold tags, per zone and product group."""
+    return lifecycle.days_to_sale(_lifecycles(spark, data_dir))
+
+
+def seen_after_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags read again after a sale (returns and reads after checkout)."""
+    return lifecycle.seen_after_sale(export_reads(spark, data_dir))

@@ -167,3 +167,16 @@ UNION ALL SELECT 'tag_days', count(*) FROM ({TAG_DAYS})
 UNION ALL SELECT 'presence', count(*) FROM ({DAILY_PRESENCE})
 UNION ALL SELECT 'conversion', count(*) FROM ({CONVERSION_RATE})
 """
+
+SEEN_AFTER_SALE_SQL = f"""
+WITH reads AS ({READS}),
+t AS (
+    SELECT serial, max(CASE WHEN sold = 1 THEN ts END) AS sold_ts, max(ts) AS last_ts,
+           first(zone ORDER BY {_ORDER}) AS zone,
+           last(product_group ORDER BY {_ORDER}) AS product_group,
+           last(sold ORDER BY {_ORDER}) AS last_sold
+    FROM reads GROUP BY serial)
+SELECT serial, sold_ts, last_ts,
+       CAST(CAST(last_ts AS DATE) - CAST(sold_ts AS DATE) AS INT) AS days_after_sale, zone, product_group
+FROM t WHERE sold_ts IS NOT NULL AND last_sold = 0
+"""

@@ -192,3 +192,35 @@ def test_raw_csv_files_read_with_line_numbers(spark, scratch):
     assert reads == {"A": "Café Corner", "B": "TV"}
     rejects = [(r["export_file"], r["line_no"], r["reason"]) for r in ex.export_rejects(lines).collect()]
     assert rejects == [("one.csv", 3, "short")]
+
+
+def test_days_to_sale_against_lifecycles(spark, odd_dir):
+    import statistics
+
+    lc = exports.tag_lifecycles(spark, odd_dir).where(F.col("sold") == 1).collect()
+    groups = {}
+    for r in lc:
+        groups.setdefault((r["zone"], r["product_group"]), []).append((r["last_ts"].date() - r["first_ts"].date()).days)
+    got = {(r["zone"], r["product_group"]): r for r in exports.days_to_sale(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for k, days in groups.items():
+        r = got[k]
+        assert r["n_sold"] == len(days) and r["max_days"] == max(days)
+        assert r["mean_days"] == pytest.approx(statistics.mean(days))
+        ranked = sorted(days)
+        target = max(1, -(-len(days) // 2))
+        ranks = [i + 1 for i, v in enumerate(ranked) if v == r["median_days"]]
+        assert min(abs(x - target) for x in ranks) <= 0.01 * len(days) + 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_seen_after_sale_matches_duckdb_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(exports.seen_after_sale(spark, d), exports_sql.SEEN_AFTER_SALE_SQL, d)
+
+
+def test_seen_after_sale_hand_case(hand_lines):
+    from tagflow.operators import lifecycle as lc
+
+    rows = lc.seen_after_sale(ex.export_reads(hand_lines)).collect()
+    assert [(r["serial"], r["days_after_sale"], r["zone"], r["product_group"]) for r in rows] == [("D", 1, "Audio", "grp2")]
