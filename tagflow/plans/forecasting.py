@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.calendar import CALENDAR_FIELDS
 from tagflow.operators import forecast as fc
-from tagflow.plans import exports, training
+from tagflow.plans import training
+from tagflow.sources.model_store import as_forecast_tables, load_model
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import work_dir
 
@@ -66,21 +67,15 @@ TRAINED_MODEL_ID = 0
 
 
 def conversion_range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the conversion model on the exports, then answer every range request with it.
+    """Train and save the conversion model, load it, and answer every range request with it.
 
-    The freshly trained model becomes a one-model term table, so requests are resolved
-    and scored by the same plan as saved models (unseen values reject the request).
+    The loaded model (its saved, sorted vocabulary and weights) becomes a one-model term
+    table, so requests are resolved and scored by the same plan as the store's saved
+    models; a value outside the vocabulary rejects its request.
     """
-    features = exports.conversion_feature_extraction(spark, data_dir)
-    model = training.train_conversion(features, settled=True).model
-    terms = model.weights_frame(spark).where(F.col("field") != "intercept").select(
-        F.lit(TRAINED_MODEL_ID).cast("long").alias("model_id"), "field", "value", "weight"
-    )
-    models = spark.createDataFrame(
-        [(TRAINED_MODEL_ID, "conversion", "none", None, None, 0.0, "error")],
-        "model_id long, kind string, label_transform string, label_mean double, label_std double, "
-        "intercept double, unseen string",
-    )
+    training.conversion_model_training(spark, data_dir)
+    model = load_model(spark, training.conversion_model_path(spark, data_dir))
+    models, terms = as_forecast_tables(spark, model, TRAINED_MODEL_ID, "conversion")
     requests = table(spark, data_dir, "forecast_requests").where(F.col("kind") == "range")
     requests = requests.withColumn("model_id", F.lit(TRAINED_MODEL_ID).cast("long"))
     rows, rejects = fc.forecast(requests, models, terms)

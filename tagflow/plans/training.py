@@ -101,11 +101,16 @@ def sales_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights(spark, trained.model)
 
 
+def conversion_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the conversion training job saves its model for a given input folder."""
+    return f"{work_dir(spark, 'conversion_model', data_dir)}/model"
+
+
 def conversion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: features from the extraction job, fit, save, reload, weights."""
     features = exports.conversion_feature_extraction(spark, data_dir)
     trained = train_conversion(features, settled=True)
-    path = f"{work_dir(spark, 'conversion_model', data_dir)}/model"
+    path = conversion_model_path(spark, data_dir)
     save_model(spark, trained.model, path)
     return _weights(spark, load_model(spark, path))
 

@@ -53,3 +53,21 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
         s["label_std"],
         json.loads(s["settings"]),
     )
+
+
+def as_forecast_tables(spark: SparkSession, model: LinearModel, model_id: int, kind: str, unseen: str = "error"):
+    """A loaded model as one-model ``forecast_models`` and ``model_terms`` tables.
+
+    Lets a freshly trained or saved model answer requests through the same plan as the
+    model tables a store keeps.
+    """
+    terms = spark.createDataFrame(
+        [(model_id, f, v, float(model.weights[pos])) for f, v, _, pos in model.vocab.entries],
+        "model_id long, field string, value string, weight double",
+    )
+    models = spark.createDataFrame(
+        [(model_id, kind, model.label_transform, model.label_mean, model.label_std, float(model.intercept), unseen)],
+        "model_id long, kind string, label_transform string, label_mean double, label_std double, "
+        "intercept double, unseen string",
+    )
+    return models, terms

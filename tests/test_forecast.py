@@ -39,3 +39,28 @@ def test_conversion_range_forecast_uses_trained_vocabulary(spark, small_dir):
     rows = forecasting.conversion_range_forecast(spark, small_dir)
     assert rows.count() > 0
     assert rows.where(F.col("product_group").isNull() & F.col("zone").isNull()).count() >= 0
+
+
+def test_conversion_range_forecast_equals_scoring_of_its_saved_model(spark, small_dir):
+    import duckdb
+
+    from tagflow.plans import training
+    from tagflow.sources.model_store import as_forecast_tables, load_model
+    from tests.oracle import canonical
+
+    got = forecasting.conversion_range_forecast(spark, small_dir)
+    model = load_model(spark, training.conversion_model_path(spark, small_dir))
+    models, terms = as_forecast_tables(spark, model, 0, "conversion")
+    requests = spark.read.parquet(f"{small_dir}/forecast_requests.parquet").where("kind = 'range'").withColumn(
+        "model_id", F.lit(0).cast("long")
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, df in (("forecast_requests", requests), ("forecast_models", models), ("model_terms", terms)):
+        con.register(name, df.toArrow())
+    sql = forecasting_sql.SAVED_MODEL_RANGE_FORECAST_SQL
+    cur = con.execute(f"SELECT * EXCLUDE (score) FROM ({sql})")
+    expected = canonical(cur.fetchall(), 9)
+    actual = canonical([tuple(r) for r in got.collect()], 9)
+    assert len(actual) == len(expected) > 0
+    assert actual == expected
