@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.sources.tables import bounded_broadcast
+from tagflow.sources.workspace import materialize
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
@@ -20,7 +21,8 @@ def approx_distinct(
     counted exactly in a second pass that shuffles only their rows; with ``rsd = 0.01``
     every group with fewer than 100 distinct items is among them.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("est"))
+    # The estimates (one row per group) are read twice below, so they are written once.
+    est = materialize(df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("est")))
     # The small groups' keys are broadcast after a bounded count, so the rows of a hot
     # group are never shuffled to one task by the semi-join.
     small = bounded_broadcast(

@@ -13,7 +13,7 @@ from tagflow.operators.linear import LinearModel
 from tagflow.plans import exports, snapshots
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA
 from tagflow.sources.model_store import load_model, save_model
-from tagflow.sources.workspace import ensure_checkpoint_dir, work_dir
+from tagflow.sources.workspace import materialize, work_dir
 
 # Training settings of the two models.
 CONVERSION_SETTINGS = {"iterations": 100, "step": 0.25, "intercept": False}
@@ -59,14 +59,13 @@ def one_hot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write a small table that several passes read to the checkpoint folder.
+    """Materialize a feature table that several passes read.
 
     Feature tables are small (days x zones x groups) but derive from the whole input;
     the vocabulary, the Gram aggregation and scoring each read them, so they are
-    materialized once, with lineage cut, instead of being recomputed per pass.
+    written once to the checkpoint folder instead of being recomputed per pass.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return materialize(df)
 
 
 def train_conversion(features: DataFrame, settled: bool = False) -> Trained:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def materialize(df):
+    """Write a small table that several passes read under the checkpoint folder; read it back.
+
+    For aggregated tables (features, estimates, per-tag summaries) that later steps read
+    more than once: they are computed once, in one job, survive executor loss, hold no
+    memory, and the lineage behind them is cut.  (``DataFrame.checkpoint`` would compute
+    the plan twice: once for its count and again to write the files.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tagflow/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
