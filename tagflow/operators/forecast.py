@@ -73,25 +73,49 @@ def forecast_domains(requests: DataFrame, models: DataFrame, terms: DataFrame) -
 def forecast_grid(requests: DataFrame, models: DataFrame, terms: DataFrame) -> DataFrame:
     """Dates x zones x groups per request, numbered in output order (group, zone, day).
 
-    Zone-sales models have no group: their rows carry a null product group.
+    Zone-sales models have no group: their rows carry a null product group.  The grid is
+    a full cross product of sorted domains, so a row's position follows from the ranks
+    of its group and zone among the request's (small) domains and from its day offset:
+    no sort over the grid itself, however large one request is.
     """
     dom = forecast_domains(requests, models, terms)
-    zones = dom.where(F.col("field") == "zone").select("request_id", "model_id", F.col("value").alias("zone"))
-    groups = dom.where(F.col("field") == "product_group").select("request_id", F.col("value").alias("product_group"))
-    kinds = requests.join(_model_kinds(models), "model_id", "inner").select("request_id", "model_kind")
+    by_request = Window.partitionBy("request_id")
+    zones = dom.where(F.col("field") == "zone").select(
+        "request_id",
+        "model_id",
+        F.col("value").alias("zone"),
+        F.row_number().over(by_request.orderBy(F.col("value").asc_nulls_first())).alias("z_rank"),
+        F.count(F.lit(1)).over(by_request).alias("n_zones"),
+    )
+    kinds = requests.join(_model_kinds(models), "model_id", "inner").select("request_id", "model_id", "model_kind")
     no_group = kinds.where(F.col("model_kind") != "conversion").select(
-        "request_id", F.lit(None).cast("string").alias("product_group")
+        "request_id", F.lit(None).cast("string").alias("value")
     )
-    grid = (
-        request_dates(requests)
-        .join(zones, "request_id")
-        .join(groups.unionByName(no_group), "request_id")
+    groups = (
+        dom.where(F.col("field") == "product_group")
+        .select("request_id", "value")
+        .unionByName(no_group)
+        .select(
+            "request_id",
+            F.col("value").alias("product_group"),
+            F.row_number().over(by_request.orderBy(F.col("value").asc_nulls_first())).alias("g_rank"),
+        )
+    )
+    bounds = request_bounds(requests).where(F.col("valid") & (F.col("start") <= F.col("end")))
+    dates = bounds.select(
+        "request_id",
+        (F.datediff("end", "start") + 1).alias("n_days"),
+        F.posexplode(F.sequence("start", "end")).alias("d_idx", "day"),
     )
-    order = Window.partitionBy("request_id").orderBy(
-        F.col("product_group").asc_nulls_first(), F.col("zone").asc_nulls_first(), F.col("day")
+    grid = dates.join(zones, "request_id").join(groups, "request_id")
+    seq = (
+        (F.col("g_rank") - 1) * F.col("n_zones") * F.col("n_days")
+        + (F.col("z_rank") - 1) * F.col("n_days")
+        + F.col("d_idx")
+        + 1
     )
     return grid.select(
-        "request_id", F.row_number().over(order).cast("long").alias("seq"), "day", "zone", "product_group", "model_id"
+        "request_id", seq.cast("long").alias("seq"), "day", "zone", "product_group", "model_id"
     )
 
 
