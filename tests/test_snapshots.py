@@ -156,3 +156,14 @@ def test_approx_quantiles_rank_within_tolerance(spark, odd_dir):
 def test_query_snapshots_with_a_sql_predicate(hand_docs):
     got = sn.query_snapshots(hand_docs, "value.groupId = 3 AND value.status.value = 'Sold'")
     assert sorted(r["snapshot_id"] for r in got.collect()) == ["id2", "id4", "id7"]
+
+
+def test_snapshots_read_from_json_documents(spark, hand_docs, scratch):
+    path = f"{scratch}/docs-json"
+    hand_docs.write.json(path)
+    back = sn.read_snapshots(spark, path, fmt="json")
+    cols = ["snapshot_id", "serial", "ts", "zone", "product_group", "sold"]
+    a = sn.flatten(back).select(*cols)
+    b = sn.flatten(hand_docs).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.where("zone IS NULL").count() == 1
