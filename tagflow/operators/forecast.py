@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.calendar import CALENDAR_FIELDS, calendar_columns
 from tagflow.functions.timeparse import date_of, request_date
+from tagflow.sources.workspace import materialize
 
 ALL = "all"
 GRID_COLUMNS = ["request_id", "day", "zone", "product_group"]
@@ -165,8 +166,11 @@ def score_grid(grid: DataFrame, models: DataFrame, terms: DataFrame) -> tuple[Da
         .when(F.col("label_transform") == "log10", F.pow(F.lit(10.0), score))
         .otherwise(score)
     )
-    rows = per_row.select(
-        *GRID_COLUMNS, *CALENDAR_FIELDS, score.alias("score"), prediction.alias("prediction"), "unseen", "n_unseen"
+    # Scored rows feed both the answers and the rejects, so they are computed once.
+    rows = materialize(
+        per_row.select(
+            *GRID_COLUMNS, *CALENDAR_FIELDS, score.alias("score"), prediction.alias("prediction"), "unseen", "n_unseen"
+        )
     )
     unseen_rejects = (
         rows.where((F.col("unseen") == "error") & (F.col("n_unseen") > 0))
