@@ -1,11 +1,13 @@
 """Streaming tag states and zone sales from snapshot documents in arrival order.
 
-Each micro-batch of documents is scoped and flattened, summarised per tag, and merged
-into the versioned tag-state table: only the tags it touches are re-summarised.  The
-zone-day table is maintained by deltas: the affected tags' old contributions (one tag,
-its sold flag) are subtracted from their old day and zone and the new ones added, and a
-row whose tag count drops to zero disappears.  A late document can therefore move a
-sale between rows, and nothing is dropped for being late.
+Each micro-batch of documents is scoped and flattened, then summarised per tag by a
+streaming aggregation: Spark's state store keeps every tag's merged summary (min and max
+of its ordering key), checkpointed incrementally, and in update mode hands each batch
+only the tags whose summary changed.  Those are applied to a versioned tag-state table,
+and the zone-day table is maintained by deltas: the changed tags' old contributions (one
+tag, its sold flag) are subtracted from their old day and zone and the new ones added,
+and a row whose tag count drops to zero disappears.  A late document can therefore move
+a sale between rows, and nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -39,12 +41,16 @@ class SnapshotState:
     def latest(self) -> int:
         return self.table.latest()
 
-    def merge(self, reads: DataFrame, base: int, target: int) -> None:
-        incoming = lifecycle.state_summary(reads)
+    def apply(self, changed: DataFrame, base: int, target: int) -> None:
+        """Write version ``target``: version ``base`` with the merged summaries in ``changed``.
+
+        ``changed`` holds the complete new summary of every tag the batch touched.
+        Rerunning with the same arguments rewrites the same version.
+        """
         old = self.summaries(base)
-        touched = old.join(incoming.select("serial"), "serial", "left_semi")
-        updated = lifecycle.merge_state_summaries(touched, incoming)
-        kept = old.join(incoming.select("serial"), "serial", "left_anti")
+        keys = changed.select("serial")
+        touched = old.join(keys, "serial", "left_semi")
+        kept = old.join(keys, "serial", "left_anti")
 
         def contribution(summaries: DataFrame, sign: int) -> DataFrame:
             s = lifecycle.states_from_summary(summaries)
@@ -55,7 +61,7 @@ class SnapshotState:
                 (F.col("sold") * sign).cast("long").alias("units"),
             )
 
-        delta = contribution(touched, -1).unionByName(contribution(updated, 1))
+        delta = contribution(touched, -1).unionByName(contribution(changed, 1))
         zones = (
             self.zones(base)
             .unionByName(delta)
@@ -64,7 +70,7 @@ class SnapshotState:
             .where(F.col("n_tags") > 0)
         )
         self.table.write(target, zones, "zones")
-        self.table.write(target, kept.unionByName(updated))
+        self.table.write(target, kept.unionByName(changed.select(*old.columns)))
 
 
 def start_snapshot_stream(
@@ -73,15 +79,20 @@ def start_snapshot_stream(
     """Start the stream over snapshot files under ``source``; state lives under ``root``."""
     store = SnapshotState(spark, root)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.merge(sn.snapshot_reads(batch), base=batch_id, target=batch_id + 1)
+    def process(changed: DataFrame, batch_id: int) -> None:
+        store.apply(changed, base=batch_id, target=batch_id + 1)
 
     stream = (
         spark.readStream.schema(sn.SNAPSHOT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source)
     )
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
+    summaries = lifecycle.state_summary(sn.snapshot_reads(stream))
+    writer = (
+        summaries.writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", f"{root}/checkpoint")
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
