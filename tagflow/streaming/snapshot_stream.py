@@ -74,9 +74,19 @@ class SnapshotState:
 
 
 def start_snapshot_stream(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
-    """Start the stream over snapshot files under ``source``; state lives under ``root``."""
+    """Start the stream over snapshot files under ``source``; state lives under ``root``.
+
+    ``state_partitions`` (default: the cluster's cores) is the number of partitions of the
+    per-tag state.  Spark fixes it at the stream's first start and records it in the
+    checkpoint, so it is applied only while the query starts.
+    """
     store = SnapshotState(spark, root)
 
     def process(changed: DataFrame, batch_id: int) -> None:
@@ -94,7 +104,13 @@ def start_snapshot_stream(
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_tag_states(spark: SparkSession, root: str) -> DataFrame:
