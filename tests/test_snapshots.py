@@ -167,3 +167,27 @@ def test_snapshots_read_from_json_documents(spark, hand_docs, scratch):
     b = sn.flatten(hand_docs).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where("zone IS NULL").count() == 1
+
+
+def test_late_documents_written_unchanged(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tagflow.sources.workspace import work_dir
+
+    on_time = snapshots.snapshot_late_arrivals(spark, odd_dir)
+    late = spark.read.parquet(f"{work_dir(spark, 'late_snapshots', odd_dir)}/late")
+    docs = snapshots.documents(spark, odd_dir)
+    lag = F.unix_micros("ingested_at") - F.unix_micros("time")
+    expected = docs.where(lag > 24 * 3600 * 1_000_000)
+    assert late.columns == docs.columns
+    assert late.exceptAll(expected).count() == 0 and expected.exceptAll(late).count() == 0
+    assert on_time.agg(F.sum("n_docs")).first()[0] + late.count() == docs.count()
+
+
+def test_sales_extraction_writes_a_text_copy(spark, small_dir):
+    from tagflow.sources.files import SALES_FEATURE_SCHEMA, read_features
+    from tagflow.sources.workspace import work_dir
+
+    written = snapshots.snapshot_sales_extraction(spark, small_dir)
+    text = read_features(spark, f"{work_dir(spark, 'sales_features', small_dir)}/text", SALES_FEATURE_SCHEMA, fmt="csv")
+    assert text.exceptAll(written).count() == 0 and written.exceptAll(text).count() == 0
