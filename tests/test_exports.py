@@ -224,3 +224,24 @@ def test_seen_after_sale_hand_case(hand_lines):
 
     rows = lc.seen_after_sale(ex.export_reads(hand_lines)).collect()
     assert [(r["serial"], r["days_after_sale"], r["zone"], r["product_group"]) for r in rows] == [("D", 1, "Audio", "grp2")]
+
+
+def test_ingest_quarantine_equals_rejects(spark, odd_dir):
+    from tagflow.sources.workspace import work_dir
+
+    exports.export_reads_ingest(spark, odd_dir)
+    quarantine = exports.ingested_rejects(spark, work_dir(spark, "export_ingest", odd_dir))
+    rejects = exports.export_line_rejects(spark, odd_dir)
+    assert quarantine.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantine).count() == 0
+
+
+def test_lifecycle_merge_does_not_depend_on_batch_order(spark, odd_dir, scratch):
+    from tagflow.streaming.lifecycle_merge import LifecycleTable
+
+    raw = exports.lines(spark, odd_dir)
+    files = sorted([r[0] for r in raw.select("export_file").distinct().collect()], reverse=True)
+    store = LifecycleTable(spark, f"{scratch}/reverse")
+    for i, f in enumerate(files):
+        store.merge(ex.export_reads(raw.where(F.col("export_file") == f)), [f], i, i + 1)
+    got, expected = store.lifecycles(), exports.tag_lifecycles(spark, odd_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -134,3 +134,17 @@ def test_prepared_rows_are_below_cut_and_standardized(spark, odd_dir):
     prepared = snapshots.prepared_zone_sales(spark, odd_dir)
     assert prepared.where(F.col("label") >= 0.25).count() == 0
     assert prepared.where(F.col("zone") == "Exit Gate North").count() == 0
+
+
+def test_sales_training_job_saves_settings_and_training_error(spark, small_dir):
+    from tagflow.sources.workspace import work_dir
+
+    weights = training.zone_sales_model_training(spark, small_dir)
+    path = f"{work_dir(spark, 'zone_sales_model', small_dir)}/model"
+    model = load_model(spark, path)
+    stats = snapshots.label_stats(spark, small_dir).first()
+    assert model.label_transform == "zscore" and model.has_intercept
+    assert model.label_mean == pytest.approx(stats["label_mean"]) and model.label_std == pytest.approx(stats["label_std"])
+    err = spark.read.parquet(f"{path}/training_error").first()
+    assert err["n_rows"] == snapshots.prepared_zone_sales(spark, small_dir).count()
+    assert weights.where(F.col("field") == "intercept").first()["weight"] == pytest.approx(model.intercept)
