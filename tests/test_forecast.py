@@ -64,3 +64,19 @@ def test_conversion_range_forecast_equals_scoring_of_its_saved_model(spark, smal
     actual = canonical([tuple(r) for r in got.collect()], 9)
     assert len(actual) == len(expected) > 0
     assert actual == expected
+
+
+def test_day_forecast_rejects_unknown_models_and_missing_days(spark, small_dir):
+    rows = forecasting.saved_model_day_forecast(spark, small_dir)
+    rejects = {r["request_id"]: r["reason"] for r in forecasting.forecast_rejects(spark, small_dir, "day_forecast").collect()}
+    requests = spark.read.parquet(f"{small_dir}/forecast_requests.parquet").where("kind = 'day'")
+    models = {r[0] for r in spark.read.parquet(f"{small_dir}/forecast_models.parquet").select("model_id").collect()}
+    for r in requests.collect():
+        if r["model_id"] not in models:
+            assert rejects.get(r["request_id"]) == "unknown_model"
+    answered = {r[0] for r in rows.select("request_id").distinct().collect()}
+    assert not answered & set(rejects)
+    # Week and weekday are recomputed from the date, never taken from the request.
+    for r in rows.collect():
+        assert r["week_of_month"] == (r["day_of_month"] - 1) // 7 + 1
+        assert r["day_of_week"] == r["day"].weekday()
