@@ -185,11 +185,22 @@ def test_raw_csv_files_read_with_line_numbers(spark, scratch):
         fh.write(HEADER + "\n" + line("A", "1/2/24 3:04", "Sold", "Café Corner", "g") + "\n\n")
     with open(f"{scratch}/csv/two.csv", "w", encoding="utf-8") as fh:
         fh.write(HEADER + "\n" + line("B", "1/2/24 3:05", "InStore", "TV", "g"))
-    lines = ex.read_export_text(spark, [f"{scratch}/csv/one.csv", f"{scratch}/csv/two.csv"])
+    with open(f"{scratch}/csv/three.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(HEADER + "\r\n" + line("C", "1/2/24 3:06", "Sold", "Audio", "g") + "\r\n")
+    paths = [f"{scratch}/csv/{n}.csv" for n in ("one", "two", "three")]
+    lines = ex.read_export_text(spark, paths)
     got = sorted((r["export_file"], r["line_no"], r["line"][:3]) for r in lines.collect())
-    assert got == [("one.csv", 1, "epc"), ("one.csv", 2, "A,1"), ("one.csv", 3, ""), ("two.csv", 1, "epc"), ("two.csv", 2, "B,1")]
-    reads = {r["serial"]: r["zone"] for r in ex.export_reads(lines).collect()}
-    assert reads == {"A": "Café Corner", "B": "TV"}
+    assert got == [
+        ("one.csv", 1, "epc"),
+        ("one.csv", 2, "A,1"),
+        ("one.csv", 3, ""),
+        ("three.csv", 1, "epc"),
+        ("three.csv", 2, "C,1"),
+        ("two.csv", 1, "epc"),
+        ("two.csv", 2, "B,1"),
+    ]
+    reads = {r["serial"]: (r["zone"], r["department"]) for r in ex.export_reads(lines).collect()}
+    assert reads == {"A": ("Café Corner", "D1"), "B": ("TV", "D1"), "C": ("Audio", "D1")}
     rejects = [(r["export_file"], r["line_no"], r["reason"]) for r in ex.export_rejects(lines).collect()]
     assert rejects == [("one.csv", 3, "short")]
 
