@@ -7,6 +7,7 @@ keep zones with enough history and outside the deny-list, then drop high labels.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal, localcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +27,39 @@ class LabelStats:
     std: float | None
 
 
-def label_stats_frame(features: DataFrame, label: str = "label") -> DataFrame:
-    """One row: ``n_rows, label_mean, label_std`` (population standard deviation)."""
-    return features.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg(label).alias("label_mean"),
-        F.stddev_pop(label).alias("label_std"),
-    )
+_EXACT = "decimal(38,10)"
 
 
 def label_stats(features: DataFrame, label: str = "label") -> LabelStats:
-    """The statistics as driver values (a single aggregated row)."""
-    row = label_stats_frame(features, label).first()
-    return LabelStats(int(row["n_rows"]), row["label_mean"], row["label_std"])
+    """Mean and population standard deviation of the label, independent of row order.
+
+    Spark sums the labels and their squares as decimals (exact for counts and prices),
+    so the totals do not depend on partitioning or merge order; the mean and deviation
+    are then derived once from the three totals and rounded once.  Double sums would vary
+    in their last bits from run to run, and a label sitting on a histogram edge or on the
+    z-score cut could change sides.
+    """
+    x = F.col(label).cast(_EXACT)
+    row = features.agg(
+        F.count(F.lit(1)).alias("n"), F.count(label).alias("n_x"), F.sum(x).alias("s"), F.sum(x * x).alias("q")
+    ).first()
+    n, n_x = int(row["n"]), int(row["n_x"])
+    if n_x == 0:
+        return LabelStats(n, None, None)
+    with localcontext() as ctx:
+        ctx.prec = 80
+        s, q = Decimal(row["s"]), Decimal(row["q"])
+        mean = s / n_x
+        var = max(q / n_x - mean * mean, Decimal(0))
+        return LabelStats(n, float(mean), float(var.sqrt()))
+
+
+def label_stats_frame(features: DataFrame, label: str = "label") -> DataFrame:
+    """One row: ``n_rows, label_mean, label_std`` (population standard deviation)."""
+    st = label_stats(features, label)
+    return features.sparkSession.createDataFrame(
+        [(st.n_rows, st.mean, st.std)], "n_rows bigint, label_mean double, label_std double"
+    )
 
 
 def zone_support(features: DataFrame, min_rows: int = MIN_ZONE_ROWS) -> DataFrame:

@@ -70,3 +70,9 @@ def test_zone_series_is_in_date_order(spark, odd_dir):
     rows = evaluation.zone_prediction_series(spark, odd_dir).orderBy("seq").collect()
     days = [r["day"] for r in rows]
     assert days == sorted(days) and [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_label_histogram_matches_duckdb_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(evaluation.label_histogram(spark, d), evaluation_sql.LABEL_HISTOGRAM_SQL, d)
