@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import language, line_chunks, mixing, packing, simhash
+from tagflow.llm import language, line_chunks, mixing, packing, repetition, simhash, token_store
 from tagflow.sources.tables import table
+from tagflow.sources.workspace import checkpoint_root
 
 
 def fold(id_col: str = "doc_id") -> Column:
@@ -51,3 +54,15 @@ def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> Dat
     return line_chunks.drop_repeated_chunks(table(spark, data_dir, "documents")).select(
         "doc_id", "text", "lines_removed"
     )
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document and whether it passes the rules."""
+    return repetition.judge_repetition(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store and list them from its files."""
+    path = f"{checkpoint_root(spark)}/token_store/{uuid.uuid4().hex}"
+    token_store.write_store(table(spark, data_dir, "documents"), path)
+    return token_store.read_documents(spark, path)
