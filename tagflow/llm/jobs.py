@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import language, line_chunks, mixing, packing, repetition, simhash, token_store
+from tagflow.llm import language, line_chunks, mixing, packing, repeats, repetition, simhash, token_store
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import checkpoint_root
 
@@ -66,3 +66,15 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token_store/{uuid.uuid4().hex}"
     token_store.write_store(table(spark, data_dir, "documents"), path)
     return token_store.read_documents(spark, path)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    left = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
