@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import language, line_chunks, mixing, packing, repeats, repetition, simhash, token_store
+from tagflow.llm import language, line_chunks, mixing, packing, repeats, repetition, scoring, simhash, token_store
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import checkpoint_root
 
@@ -78,3 +78,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learnt from those outside fold 1."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = scoring.score_documents(docs, "coalesce(crc32(cast(doc_id as string)) % 5, -1) <> 1")
+    return scored.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

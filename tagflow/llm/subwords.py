@@ -84,12 +84,20 @@ class SubwordEncoder:
         """The ids of the whole text, without special tokens; nothing for null."""
         if not text:
             return b""
+        self._make_room()
+        parts = _PART_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+        return self._plain(parts[0]) + b"".join(map(self._known.__getitem__, parts[1:]))
+
+    def encode_words(self, words: list[str]) -> bytes:
+        """The ids of each word with a space before it, joined."""
+        self._make_room()
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _make_room(self) -> None:
         if len(self._known) + len(self._words) > REMEMBERED_PARTS:
             self._known.clear()
             self._words.clear()
             self._tails.clear()
-        parts = _PART_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return self._plain(parts[0]) + b"".join(map(self._known.__getitem__, parts[1:]))
 
     def _plain(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids if text else []
