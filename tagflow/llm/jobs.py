@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import language, line_chunks, mixing, packing, repeats, repetition, scoring, simhash, token_store
+from tagflow.llm import language, line_chunks, mixing, neighbours, packing, repeats, repetition, scoring, simhash, token_store
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import checkpoint_root
 
@@ -87,3 +87,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every embedding, at a cosine of 0.98 or more."""
+    return neighbours.near_duplicates(table(spark, data_dir, "embeddings"))
