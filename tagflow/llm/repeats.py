@@ -73,26 +73,30 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def runs(data: bytes, length: int, name_length: int) -> list[tuple[int, int, int, int, bool]]:
-    """Runs of windows with the same representative: first and last start, its name, the name
-    of the stretch of bytes they cover, and whether the representative occurs there twice."""
-    if len(data) < length:
-        return []
+def runs(data: bytes, length: int, name_length: int) -> dict[str, np.ndarray]:
+    """Runs of windows with the same representative: ``start`` and ``stop``, the first and last
+    window; its ``name``; ``stretch``, the name of all bytes they cover; and ``own_repeat``,
+    whether the representative may occur there twice."""
     at = names(np.frombuffer(data, dtype=np.uint8), name_length)
     low = _smallest(at, length - name_length + 1)
     firsts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
     lasts = np.concatenate([firsts[1:] - 1, [len(low) - 1]])
     found = low[firsts]
-    order = np.argsort(at, kind="stable")
-    ranked = at[order]
-    # Occurrences of the name within the stretch, counted among its sorted positions.
-    once = np.searchsorted(ranked, found, "right") - np.searchsorted(ranked, found, "left") == 1
-    signed = found.view(np.int64).tolist()
-    out = []
-    for first, last, name, single in zip(firsts.tolist(), lasts.tolist(), signed, once.tolist()):
-        stretch = xxhash.xxh3_64_intdigest(data[first : last + length]) - (1 << 63)
-        out.append((first, last, name, stretch, not single))
-    return out
+    if name_length == length:
+        stretches, twice = found, lasts > firsts
+    else:
+        digests = [xxhash.xxh3_64_digest(data[a:b]) for a, b in zip(firsts.tolist(), (lasts + length).tolist())]
+        stretches = np.frombuffer(b"".join(digests), dtype="<i8")
+        # Only names as small as some representative can be one.
+        ranked = np.sort(at[at <= found.max()])
+        twice = np.searchsorted(ranked, found, "right") - np.searchsorted(ranked, found, "left") > 1
+    return {
+        "start": firsts,
+        "stop": lasts,
+        "name": found.view(np.int64),
+        "stretch": stretches.view(np.int64),
+        "own_repeat": twice,
+    }
 
 
 def _find_runs(stretches: DataFrame, length: int, name_length: int) -> DataFrame:
@@ -100,15 +104,22 @@ def _find_runs(stretches: DataFrame, length: int, name_length: int) -> DataFrame
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (i, body, start + first, start + last, name, stretch, twice, copies)
-                for i, body, start, copies, data in zip(
-                    batch["id"], batch["body"], batch["start"], batch["copies"], batch["bytes"]
-                )
-                for first, last, name, stretch, twice in runs(data, length, name_length)
-            ]
-            columns = [part.split()[0] for part in RUN.split(", ")]
-            yield pd.DataFrame(rows, columns=columns).astype({"id": "Int64"})
+            found = [runs(data, length, name_length) for data in batch["bytes"]]
+            if not found:
+                continue
+            sizes = [len(x["start"]) for x in found]
+            columns = {name: np.concatenate([x[name] for x in found]) for name in found[0]}
+            shift = np.repeat(batch["start"].to_numpy(), sizes)
+            yield pd.DataFrame(
+                {
+                    "id": batch["id"].astype("Int64").repeat(sizes).array,
+                    "body": np.repeat(batch["body"].to_numpy(), sizes),
+                    **columns,
+                    "start": columns["start"] + shift,
+                    "stop": columns["stop"] + shift,
+                    "copies": np.repeat(batch["copies"].to_numpy(), sizes),
+                }
+            )
 
     return stretches.select("id", "body", "start", "copies", "bytes").mapInPandas(find, RUN)
 
