@@ -42,6 +42,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Every vector of a batch times the weights, in one large product."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
 class AttentionModel:
     """``counts`` has the number of times that each token id occurs in the training texts."""
 
@@ -73,12 +78,11 @@ class AttentionModel:
     def _forward(self, windows: np.ndarray) -> tuple:
         w = self.weights
         x = w["symbols"][windows] + w["places"]
-        late = x[:, -STRIDE:]
-        q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
+        late = np.ascontiguousarray(x[:, -STRIDE:])
+        q, k, v = _times(late, w["query"]), _times(x, w["key"]), _times(x, w["value"])
         heed = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + self._future)
         hidden = late + heed @ v
-        chances = _softmax(hidden @ w["out"] + w["bias"])
-        return x, q, k, v, heed, hidden, chances
+        return x, q, k, v, heed, hidden, _times(hidden, w["out"]) + w["bias"]
 
     def train(self, windows: np.ndarray, classes: np.ndarray, steps: int = TRAIN_STEPS, seed: int = 6) -> None:
         """Fit by Adam to input windows and the classes of the ``STRIDE`` tokens each scores.
@@ -99,7 +103,8 @@ class AttentionModel:
 
     def _slopes(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x, q, k, v, heed, hidden, error = self._forward(windows)
+        x, q, k, v, heed, hidden, logits = self._forward(windows)
+        error = _softmax(logits)
         real = classes >= 0
         rows, places = np.nonzero(real)
         error[rows, places, classes[real]] -= 1
@@ -124,7 +129,7 @@ class AttentionModel:
             "bias": error.sum(axis=(0, 1)),
         }
 
-    def score(self, texts: list[np.ndarray], at_once: int = 2048) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], at_once: int = 512) -> np.ndarray:
         """log10 probability of each text, given as token ids; every token is scored once."""
         windows = np.concatenate([windows_of(self.symbol[ids]) for ids in texts])
         found = []
@@ -136,10 +141,12 @@ class AttentionModel:
             row += blocks
             ends.append(row)
         for start in range(0, len(windows), at_once):
-            chances = self._forward(windows[start : start + at_once])[-1]
+            logits = self._forward(windows[start : start + at_once])[-1]
             goal = targets[start : start + at_once]
-            own = np.take_along_axis(chances, np.maximum(goal, 0)[:, :, None], axis=2)[:, :, 0]
-            found.append(np.where(goal >= 0, np.log10(np.maximum(own, 1e-30)), 0).sum(axis=1, dtype=np.float64))
+            logits -= logits.max(axis=2, keepdims=True)
+            own = np.take_along_axis(logits, np.maximum(goal, 0)[:, :, None], axis=2)[:, :, 0]
+            chance = (own - np.log(np.exp(logits, out=logits).sum(axis=2))) / np.log(10)
+            found.append(np.where(goal >= 0, chance, 0).sum(axis=1, dtype=np.float64))
         sums = np.concatenate([[0], np.cumsum(np.concatenate(found))])
         by_text = np.diff(sums[[0, *ends]])
         return by_text + np.array([self.within[ids].sum(dtype=np.float64) for ids in texts])
