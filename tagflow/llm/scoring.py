@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.attention import STRIDE, AttentionModel, windows_of
+from tagflow.llm.attention import STRIDE, WINDOW, AttentionModel, windows_of
 from tagflow.llm.subwords import encoder, tokenizer_json
 from tagflow.sources.workspace import materialize
 
@@ -105,8 +105,8 @@ def _training_windows(texts: DataFrame, definition, model: AttentionModel) -> tu
             yield pd.DataFrame(rows, columns=["window", "goal"])
 
     found = some.mapInPandas(sample, "window binary, goal binary").toPandas().sort_values(["window", "goal"])
-    read = lambda column: np.frombuffer(b"".join(found[column]), dtype="<i4").reshape(len(found), -1)
-    return read("window"), read("goal")
+    read = lambda column, width: np.frombuffer(b"".join(found[column]), dtype="<i4").reshape(-1, width)
+    return read("window", WINDOW), read("goal", STRIDE)
 
 
 def score_documents(docs: DataFrame, learn_from: str, tokenizer_path: str | None = None) -> DataFrame:
