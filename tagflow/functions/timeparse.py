@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Export times are month-first with a two-digit year, with or without seconds:
 # M/d/yy H:mm or M/d/yy H:mm:ss (month, day and hour with one or two digits).
-EXPORT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+EXPORT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})(?::([0-5]\d))?$"
 
 # Forecast request dates are day-first: d/M/yy.
 REQUEST_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
@@ -40,7 +40,7 @@ def export_time(c: Column | str) -> Column:
     """Parse an export time text to ``timestamp_ntz``; null when it is not a real time.
 
     Accepts ``M/d/yy H:mm`` and ``M/d/yy H:mm:ss``.  Impossible dates (``02/30/23``),
-    hours above 23, ISO text, empty strings and other junk give null.  The text is
+    hours above 23, second 60, ISO text, empty strings and other junk give null.  The text is
     validated by one pattern match and cut into its numbers by one split.
     """
     c = _col(c)

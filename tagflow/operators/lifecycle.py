@@ -83,14 +83,6 @@ def state_summary(reads: DataFrame, with_price: bool = False, with_count: bool =
     return reads.groupBy("serial").agg(*aggs)
 
 
-def merge_state_summaries(*states: DataFrame) -> DataFrame:
-    """Merge partial snapshot summaries into one per tag."""
-    union = states[0]
-    for s in states[1:]:
-        union = union.unionByName(s)
-    return union.groupBy("serial").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-
 def states_from_summary(summary: DataFrame, with_price: bool = False) -> DataFrame:
     """Expand a snapshot summary into ``serial, last_ts, zone, product_group, sold``."""
     cols = [

@@ -39,11 +39,6 @@ def zone_daily_revenue(states: DataFrame) -> DataFrame:
     )
 
 
-def with_label(df: DataFrame, column: str, out: str = "label") -> DataFrame:
-    """Add ``out`` = ``column`` as a double, the label a model trains on."""
-    return df.withColumn(out, F.col(column).cast("double"))
-
-
 def sales_features(sales: DataFrame, measure: str = "units") -> DataFrame:
     """Calendar features of each zone-day row with ``measure`` as the double label."""
     return sales.select(

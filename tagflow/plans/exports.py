@@ -10,7 +10,7 @@ from tagflow.operators.counts import preview, stage_counts
 from tagflow.sources import exports as ex
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
 from tagflow.sources.tables import table
-from tagflow.sources.workspace import work_dir
+from tagflow.sources.workspace import finish_run, new_run, work_dir
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +32,12 @@ def ingest_exports(spark: SparkSession, raw: DataFrame, out: str) -> tuple[str,
 
     The output is one table partitioned by ``outcome``; ``{out}/outcome=read`` holds the
     typed reads and ``{out}/outcome=reject`` the quarantined lines with their reason.
-    Header lines are not written.  The write replaces earlier runs, so re-running never
-    appends duplicates.
+    Header lines are not written, and only rejects keep their raw line.  ``out`` is a new
+    folder for each run.
     """
     classified = ex.classify_lines(raw).where(F.col("outcome") != "header")
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    kept = classified.withColumn("line", F.when(F.col("outcome") == "reject", F.col("line")))
+    kept.write.partitionBy("outcome").parquet(out)
     return f"{out}/outcome=read", f"{out}/outcome=reject"
 
 
@@ -50,8 +51,9 @@ def ingested_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def export_reads_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest job: write typed reads and the quarantine table, return the reads table."""
-    out = work_dir(spark, "export_ingest", data_dir)
+    out = new_run(spark, "export_ingest", data_dir)
     ingest_exports(spark, lines(spark, data_dir), out)
+    finish_run(spark, out)
     return ingested_reads(spark, out)
 
 
@@ -122,10 +124,11 @@ def conversion_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole CSV job: ingest lines (quarantine included), build and write the feature table."""
-    root = work_dir(spark, "conversion_features", data_dir)
+    root = new_run(spark, "conversion_features", data_dir)
     ingest_exports(spark, lines(spark, data_dir), f"{root}/ingest")
     features = conversion_features_of(ingested_reads(spark, f"{root}/ingest"))
     write_features(features, f"{root}/features")
+    finish_run(spark, root)
     return read_features(spark, f"{root}/features", CONVERSION_FEATURE_SCHEMA)
 
 
@@ -137,10 +140,11 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 
 def feature_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the conversion features as Parquet and as CSV with a header, read both back."""
-    root = work_dir(spark, "feature_roundtrip", data_dir)
+    root = new_run(spark, "feature_roundtrip", data_dir)
     write_features(conversion_features(spark, data_dir), f"{root}/columnar")
     columnar = read_features(spark, f"{root}/columnar", CONVERSION_FEATURE_SCHEMA)
     write_features(columnar, f"{root}/csv", fmt="csv")
+    finish_run(spark, root)
     back = [
         columnar.select(F.lit("columnar").alias("format"), "*"),
         read_features(spark, f"{root}/csv", CONVERSION_FEATURE_SCHEMA, fmt="csv").select(

@@ -9,7 +9,7 @@ from tagflow.operators import approx, cleaning, lifecycle, quality, sales
 from tagflow.operators.counts import stage_counts
 from tagflow.sources import snapshots as sn
 from tagflow.sources.files import SALES_FEATURE_SCHEMA, export_text, read_features, write_features
-from tagflow.sources.workspace import work_dir
+from tagflow.sources.workspace import finish_run, last_run, new_run
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,11 @@ def revenue_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole snapshot job: write the sales feature table and a CSV text copy of it."""
-    root = work_dir(spark, "sales_features", data_dir)
+    root = new_run(spark, "sales_features", data_dir)
     write_features(sales_features_of(spark, data_dir), f"{root}/features")
     written = read_features(spark, f"{root}/features", SALES_FEATURE_SCHEMA)
     export_text(written, f"{root}/text")
+    finish_run(spark, root)
     return written
 
 
@@ -94,7 +95,7 @@ def snapshot_sold_sales_extraction(spark: SparkSession, data_dir: str) -> DataFr
     """
     from tagflow.plans.training import settle
 
-    root = work_dir(spark, "sold_sales_features", data_dir)
+    root = new_run(spark, "sold_sales_features", data_dir)
     docs = sold_reads(spark, data_dir)
     summary = settle(lifecycle.state_summary(docs, with_count=True))
     states = lifecycle.states_from_summary(summary)
@@ -106,13 +107,14 @@ def snapshot_sold_sales_extraction(spark: SparkSession, data_dir: str) -> DataFr
         [("documents", summary), ("tags", summary), ("zone_days", zone_days), ("features", written)],
         weights={"documents": "n_docs"},
     )
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/stage_counts")
+    counts.coalesce(1).write.parquet(f"{root}/stage_counts")
+    finish_run(spark, root)
     return written
 
 
 def sold_extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage counts recorded by the last ``snapshot_sold_sales_extraction`` run."""
-    return spark.read.parquet(f"{work_dir(spark, 'sold_sales_features', data_dir)}/stage_counts")
+    return spark.read.parquet(f"{last_run(spark, 'sold_sales_features', data_dir)}/stage_counts")
 
 
 def snapshot_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +138,9 @@ def snapshot_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write late documents unchanged to a late table; count on-time ones per hour and zone."""
     docs = documents(spark, data_dir)
-    late_path = f"{work_dir(spark, 'late_snapshots', data_dir)}/late"
-    docs.where(quality.is_late()).write.mode("overwrite").parquet(late_path)
+    run = new_run(spark, "late_snapshots", data_dir)
+    docs.where(quality.is_late()).write.parquet(f"{run}/late")
+    finish_run(spark, run)
     return quality.on_time_hourly(docs)
 
 

@@ -45,8 +45,12 @@ REJECT_COLUMNS = ["export_file", "line_no", "line", "reason"]
 
 
 def split_fields(line: Column) -> Column:
-    """Quote-aware split of a CSV line into its raw fields (quotes still on)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """Quote-aware split of a CSV line into its raw fields (quotes still on).
+
+    Only lines that hold a quote need the pattern; the others are cut at their commas.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def field_value(raw: Column) -> Column:

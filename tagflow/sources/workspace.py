@@ -8,12 +8,22 @@ machine-local folder.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
 import tempfile
+import time
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Tables that materialize() wrote in this process; they are removed when it ends.
+_scratch: list[str] = []
+
+COMPLETE = "_COMPLETE"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -50,6 +60,30 @@ def work_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{checkpoint_root(spark)}/tagflow/{job}/{digest}"
 
 
+def new_run(spark: SparkSession, job: str, *keys: str) -> str:
+    """A fresh folder for one run of ``job``, so that earlier results stay readable.
+
+    The run counts once ``finish_run`` has marked it.  Finished runs are kept until someone
+    deletes them; their names sort by time.
+    """
+    return f"{work_dir(spark, job, *keys)}/runs/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run's tables as complete, which makes it the last run."""
+    p, fs = _fs(spark, f"{run}/{COMPLETE}")
+    fs.create(p).close()
+
+
+def last_run(spark: SparkSession, job: str, *keys: str) -> str:
+    """The folder of the newest finished run of ``job``."""
+    runs = f"{work_dir(spark, job, *keys)}/runs"
+    for name in sorted(child_names(spark, runs), reverse=True):
+        if exists(spark, f"{runs}/{name}/{COMPLETE}"):
+            return f"{runs}/{name}"
+    raise FileNotFoundError(f"no finished run of {job} under {runs}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,9 +115,21 @@ def materialize(df):
     For aggregated tables (features, estimates, per-tag summaries) that later steps read
     more than once: they are computed once, in one job, survive executor loss, hold no
     memory, and the lineage behind them is cut.  (``DataFrame.checkpoint`` would compute
-    the plan twice: once for its count and again to write the files.)
+    the plan twice: once for its count and again to write the files.)  The table stays
+    until this process ends, because frames returned to the caller may still read it.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tagflow/materialized/{uuid.uuid4().hex}"
+    if not _scratch:
+        atexit.register(_remove_scratch)
+    _scratch.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_scratch() -> None:
+    with contextlib.suppress(Py4JError, OSError):  # Spark's JVM may have ended before
+        jvm = SparkContext._gateway.jvm
+        for path in _scratch:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(p, True)

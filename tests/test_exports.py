@@ -238,10 +238,10 @@ def test_seen_after_sale_hand_case(hand_lines):
 
 
 def test_ingest_quarantine_equals_rejects(spark, odd_dir):
-    from tagflow.sources.workspace import work_dir
+    from tagflow.sources.workspace import last_run
 
     exports.export_reads_ingest(spark, odd_dir)
-    quarantine = exports.ingested_rejects(spark, work_dir(spark, "export_ingest", odd_dir))
+    quarantine = exports.ingested_rejects(spark, last_run(spark, "export_ingest", odd_dir))
     rejects = exports.export_line_rejects(spark, odd_dir)
     assert quarantine.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantine).count() == 0
 
@@ -256,3 +256,26 @@ def test_lifecycle_merge_does_not_depend_on_batch_order(spark, odd_dir, scratch)
         store.merge(ex.export_reads(raw.where(F.col("export_file") == f)), [f], i, i + 1)
     got, expected = store.lifecycles(), exports.tag_lifecycles(spark, odd_dir)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_second_sixty_is_no_time(spark):
+    from tagflow.functions.timeparse import export_time
+
+    texts = spark.createDataFrame([("8/5/15 9:30:60",), ("12/31/23 23:59:60",), ("8/5/15 9:30:59",)], "t string")
+    assert [r[0] is None for r in texts.select(export_time("t")).collect()] == [True, True, False]
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, small_dir):
+    from tagflow.plans import snapshots
+
+    jobs = [
+        exports.export_reads_ingest,
+        exports.conversion_feature_extraction,
+        exports.feature_file_roundtrip,
+        snapshots.snapshot_sales_extraction,
+        snapshots.snapshot_sold_sales_extraction,
+    ]
+    for job in jobs:
+        first = job(spark, small_dir)
+        second = job(spark, small_dir)
+        assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)

@@ -172,10 +172,10 @@ def test_snapshots_read_from_json_documents(spark, hand_docs, scratch):
 def test_late_documents_written_unchanged(spark, odd_dir):
     from pyspark.sql import functions as F
 
-    from tagflow.sources.workspace import work_dir
+    from tagflow.sources.workspace import last_run
 
     on_time = snapshots.snapshot_late_arrivals(spark, odd_dir)
-    late = spark.read.parquet(f"{work_dir(spark, 'late_snapshots', odd_dir)}/late")
+    late = spark.read.parquet(f"{last_run(spark, 'late_snapshots', odd_dir)}/late")
     docs = snapshots.documents(spark, odd_dir)
     lag = F.unix_micros("ingested_at") - F.unix_micros("time")
     expected = docs.where(lag > 24 * 3600 * 1_000_000)
@@ -186,8 +186,8 @@ def test_late_documents_written_unchanged(spark, odd_dir):
 
 def test_sales_extraction_writes_a_text_copy(spark, small_dir):
     from tagflow.sources.files import SALES_FEATURE_SCHEMA, read_features
-    from tagflow.sources.workspace import work_dir
+    from tagflow.sources.workspace import last_run
 
     written = snapshots.snapshot_sales_extraction(spark, small_dir)
-    text = read_features(spark, f"{work_dir(spark, 'sales_features', small_dir)}/text", SALES_FEATURE_SCHEMA, fmt="csv")
+    text = read_features(spark, f"{last_run(spark, 'sales_features', small_dir)}/text", SALES_FEATURE_SCHEMA, fmt="csv")
     assert text.exceptAll(written).count() == 0 and written.exceptAll(text).count() == 0
