@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.calendar import CALENDAR_FIELDS
 from tagflow.operators import encoding, evaluate, linear
 from tagflow.plans import snapshots, training
+from tagflow.sources.workspace import finish_run, new_run
 
 HOLDOUT_REPEATS = 5
 HOLDOUT_SETTINGS = {"iterations": 2000, "step": 0.75, "intercept": True}
@@ -129,10 +130,18 @@ def _holdout(spark: SparkSession, data_dir: str):
 
 
 def zone_sales_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the five holdout models, intercept included."""
-    _, _, models = _holdout(spark, data_dir)
+    """Train the five holdout models; keep each one's weights and test error; return the weights.
+
+    Both tables are written to the run's folder (``weights`` and ``errors``), from one fit.
+    """
+    split, _, models = _holdout(spark, data_dir)
     rows = [(r, f, v, w) for r, m in models.items() for f, v, _, w in m.terms()]
-    return spark.createDataFrame(rows, "repeat int, field string, value string, weight double")
+    weights = spark.createDataFrame(rows, "repeat int, field string, value string, weight double")
+    run = new_run(spark, "repeated_holdout", data_dir)
+    weights.write.parquet(f"{run}/weights")
+    holdout_errors(split, models).write.parquet(f"{run}/errors")
+    finish_run(spark, run)
+    return weights
 
 
 def repeated_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:

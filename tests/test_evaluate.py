@@ -76,3 +76,26 @@ def test_zone_series_is_in_date_order(spark, odd_dir):
 def test_label_histogram_matches_duckdb_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same(evaluation.label_histogram(spark, d), evaluation_sql.LABEL_HISTOGRAM_SQL, d)
+
+
+def test_holdout_run_keeps_weights_and_errors_that_agree_row_by_row(spark, small_dir):
+    from tagflow.operators import evaluate
+    from tagflow.plans import evaluation, snapshots
+    from tagflow.sources.workspace import last_run
+
+    evaluation.zone_sales_repeated_holdout(spark, small_dir)
+    run = last_run(spark, "repeated_holdout", small_dir)
+    weights = {(r.repeat, r.field, r.value): r.weight for r in spark.read.parquet(f"{run}/weights").collect()}
+    kept = {r.repeat: r for r in spark.read.parquet(f"{run}/errors").collect()}
+    prepared = snapshots.prepared_zone_sales(spark, small_dir)
+    errors = {}
+    for r in evaluate.holdout_split(prepared, evaluation.HOLDOUT_REPEATS).where("not is_train").collect():
+        score = sum(w for (k, f, _), w in weights.items() if k == r["repeat"] and f == "intercept")
+        for field in ("year", "month", "week_of_month", "day_of_month", "day_of_week", "zone"):
+            value = None if r[field] is None else str(r[field])
+            score += weights.get((r["repeat"], field, value), 0.0)
+        errors.setdefault(r["repeat"], []).append(abs(1 - r["label"] / score))
+    assert set(errors) == set(kept)
+    for k, own in errors.items():
+        assert kept[k].n_test == len(own)
+        assert abs(kept[k].test_error - sum(own) / len(own)) <= 1e-6 * kept[k].test_error
