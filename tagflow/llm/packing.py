@@ -87,8 +87,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str | None = None, end_id: int =
         narrow = id_type(subwords.vocab_size)
         for batch in batches:
             ids, counts = [], np.zeros((len(batch), HASHED))
-            for row, text in enumerate(batch["text"]):
-                own = np.frombuffer(subwords.encode(text), dtype="<u4")
+            for row, own in enumerate(subwords.encode_all(batch["text"])):
                 counts[row] = np.bincount(own % HASHED, minlength=HASHED)
                 ids.append(np.append(own, end_id).astype(narrow).tobytes())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "curve": curve_keys(counts), "wide": narrow == "<u4"})

@@ -13,14 +13,20 @@ import hashlib
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Parts remembered per Python worker.  A full memory is emptied: this bounds the
-# worker's memory and changes no result.
-REMEMBERED_PARTS = 1_000_000
+# Parts remembered per Python worker in each of its memories, and as many older ones.  This
+# bounds the worker's memory and changes no result.
+REMEMBERED_PARTS = 400_000
+# Characters of text that are split into parts together, apart from a longer text.
+SPLIT_TOGETHER = 8_000_000
 
 # Latin letters; a run of them after a space, with no other letter behind it, is one piece.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -57,16 +63,23 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Parts(dict):
-    """Ids of text parts that follow a space; a part not yet known is encoded on first use."""
+    """Ids of text parts; a part not yet known is encoded on first use."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        self[part] = ids = self._encode(part)
+        self[part] = ids = self._older.get(part) or self._encode(part)
         return ids
 
+    def make_room(self) -> None:
+        """Forget the parts that were not used since the memory was last full."""
+        if len(self) > REMEMBERED_PARTS:
+            self._older = self.copy()
+            self.clear()
+
 
 class SubwordEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers."""
@@ -88,16 +101,54 @@ class SubwordEncoder:
         parts = _PART_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         return self._plain(parts[0]) + b"".join(map(self._known.__getitem__, parts[1:]))
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, like ``encode``; texts are taken in groups of bounded size.
+
+        Each distinct part of a group is looked up once, which is much faster than a lookup
+        for every word.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= SPLIT_TOGETHER:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        if group:
+            yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
+        self._make_room()
+        # Texts with runs of spaces cannot be cut at every space.
+        whole = {i: self.encode(text) for i, text in enumerate(texts) if _SPACE_RUN.search(text)}
+        split = pc.split_pattern(pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.large_string()), " ")
+        offsets = split.offsets.to_numpy()
+        follows = np.ones(offsets[-1], dtype=bool)
+        follows[offsets[:-1]] = False
+        coded = split.values.filter(pa.array(follows)).dictionary_encode()
+        known = [self._known[part] for part in coded.dictionary.to_pylist()]
+        firsts = [whole[i] if i in whole else self._plain(t.partition(" ")[0]) for i, t in enumerate(texts)]
+        code = np.empty(len(follows), dtype=np.int64)
+        code[follows] = coded.indices.to_numpy()
+        code[~follows] = len(known) + np.arange(len(texts))
+
+        # Every part's ids lie in one pool; copy them out in the order of the texts.
+        pool = np.frombuffer(b"".join(known + firsts), dtype="<u4")
+        sizes = np.array([len(ids) // 4 for ids in known + firsts], dtype=np.int64)
+        begins = np.cumsum(sizes) - sizes
+        taken = sizes[code]
+        ends = np.cumsum(taken)
+        ids = pool[np.repeat(begins[code] - (ends - taken), taken) + np.arange(ends[-1])]
+        return np.split(ids, ends[offsets[1:-1] - 1])
+
     def encode_words(self, words: list[str]) -> bytes:
         """The ids of each word with a space before it, joined."""
         self._make_room()
         return b"".join(map(self._known.__getitem__, words))
 
     def _make_room(self) -> None:
-        if len(self._known) + len(self._words) > REMEMBERED_PARTS:
-            self._known.clear()
-            self._words.clear()
-            self._tails.clear()
+        for parts in (self._known, self._words, self._tails):
+            parts.make_room()
 
     def _plain(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids if text else []

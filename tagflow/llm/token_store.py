@@ -77,8 +77,8 @@ def _blocks(batches: Iterator[pd.DataFrame], definition: str, end_id: int, bits:
             yield pd.DataFrame(rows, columns=["part", "shard", "block", "n_ids", "planes", "doc_ids", "doc_starts"])
 
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            own = np.append(np.frombuffer(subwords.encode(text), dtype="<u4"), np.uint32(end_id))
+        for doc_id, ids in zip(batch["doc_id"], subwords.encode_all(batch["text"])):
+            own = np.append(ids, np.uint32(end_id))
             names.append(None if pd.isna(doc_id) else int(doc_id))
             starts.append(position)
             waiting.append(own)

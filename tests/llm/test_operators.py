@@ -57,6 +57,16 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], subwords.DEFAULT_FILE))
 
 
+def test_texts_encoded_together_equal_the_tokenizer(tokenizer, monkeypatch):
+    own = subwords.encoder(subwords.tokenizer_json())
+    texts = [*TEXTS, " a", "a ", "a b", " ", "日本語 テキスト ab", "x\u00a0y z"]
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in own.encode_all(texts)] == expected
+    monkeypatch.setattr(subwords, "SPLIT_TOGETHER", 1)
+    assert [ids.tolist() for ids in own.encode_all(texts)] == expected
+    assert list(own.encode_all([])) == []
+
+
 def test_subwords_equal_the_tokenizer(tokenizer):
     own = subwords.encoder(subwords.tokenizer_json())
     for text in [t for t in TEXTS if t] + ["  lead", "a b ", "tab\t b", "ab’s ñ'ña _x_", "\n\n  x\n \ny", "ª º ab²"]:
