@@ -7,15 +7,16 @@ calendar fields, code-point order for text, null first), and ``month`` always wi
 twelve slots.  Rows are encoded as ``active``, the array of their positions, which is
 all a one-hot linear model needs and stays small whatever the vocabulary size.
 
-The vocabulary is computed by Spark (a distinct over all fields in one scan) and is
-then small: its size is the number of categories, which is checked before it is
-turned into literal lookup maps for the executors.
+The vocabulary is computed by Spark (a distinct over all fields in one scan).  Rows meet
+their positions in one join per field; Spark broadcasts a field's terms while they are small.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,10 +26,8 @@ SALES_FIELDS = ["year", "month", "week_of_month", "day_of_month", "day_of_week",
 NUMERIC_FIELDS = {"year", "month", "week_of_month", "day_of_month", "day_of_week"}
 FIXED_DOMAINS = {"month": [str(m) for m in range(1, 13)]}
 
-# Literal maps cannot hold a null key; null categories use this reserved key instead.
-NULL_KEY = "\u0000"
-# Upper bound on vocabulary entries turned into literal maps.
-MAX_VOCABULARY = 100_000
+# Stands between a field's name and its value in a lookup key.
+SEPARATOR = "\u0000"
 
 VOCABULARY_SCHEMA = T.StructType(
     [
@@ -76,9 +75,9 @@ def ranked_values(df: DataFrame, fields: list[str], fixed: dict[str, list[str]]
     sort_num = F.when(numeric, F.col("value").try_cast("long"))
     if fixed_rows:
         fixed_rank = F.create_map(
-            *[x for f, vs in fixed.items() for i, v in enumerate(vs) for x in (F.lit(f + NULL_KEY + v), F.lit(i))]
+            *[x for f, vs in fixed.items() for i, v in enumerate(vs) for x in (F.lit(f + SEPARATOR + v), F.lit(i))]
         )
-        sort_fixed = F.try_element_at(fixed_rank, F.concat(F.col("field"), F.lit(NULL_KEY), F.col("value")))
+        sort_fixed = F.try_element_at(fixed_rank, F.concat(F.col("field"), F.lit(SEPARATOR), F.col("value")))
     else:
         sort_fixed = F.lit(None).cast("int")
     within = Window.partitionBy("field").orderBy(
@@ -122,60 +121,47 @@ class Vocabulary:
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.entries, VOCABULARY_SCHEMA)
 
-    def position_map(self, name: str) -> Column:
-        """Literal map from a field's value text (null as ``NULL_KEY``) to its position."""
-        kv = [
-            x
-            for f, v, _, pos in self.entries
-            if f == name
-            for x in (F.lit(NULL_KEY if v is None else v), F.lit(pos))
-        ]
-        if not kv:
-            return F.create_map().cast("map<string,int>")
-        return F.create_map(*kv)
-
-    def position(self, name: str, value: Column) -> Column:
-        """Position of ``value`` in field ``name``; null when the value is unknown."""
-        key = F.coalesce(_as_text(value), F.lit(NULL_KEY))
-        return F.try_element_at(self.position_map(name), key)
-
-    def term_arrays(self) -> tuple[Column, Column]:
-        """Literal arrays indexed by position: the field and the value text of each term."""
-        ordered = sorted(self.entries, key=lambda e: e[3])
-        fields = F.array(*[F.lit(f) for f, _, _, _ in ordered])
-        values = F.array(*[F.lit(v).cast("string") for _, v, _, _ in ordered])
-        return fields, values
+    def terms_of(self, spark: SparkSession, name: str, value: str, pos: str) -> DataFrame:
+        """The terms of one field: value text and position, under the given column names."""
+        own = [(v, p) for f, v, _, p in self.entries if f == name]
+        columns = [pa.array([v for v, _ in own], pa.string()), pa.array([p for _, p in own], pa.int32())]
+        return spark.createDataFrame(pa.table(columns, names=[value, pos]))
+
+
+def constant(values: list, kind: str) -> Column:
+    """A constant array of type ``kind``, as one literal however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
 
 def fit_vocabulary(
-    df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None, limit: int = MAX_VOCABULARY
+    df: DataFrame, fields: list[str], fixed: dict[str, list[str]] | None = None
 ) -> Vocabulary:
     """Fit a vocabulary over ``df`` for ``fields`` (month fixed to 12 slots by default).
 
-    The ranked values are computed by Spark and collected in one job, reading at most
-    ``limit + 1`` rows so an unexpectedly large vocabulary fails fast instead of flooding
-    the driver.
+    The ranked values are computed by Spark and collected in one job; a model holds one
+    weight for each of them.
     """
-    rows = ranked_values(df, fields, fixed).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary has more than {limit} entries")
+    rows = ranked_values(df, fields, fixed).collect()
     return Vocabulary(fields, _positions([(r["field"], r["value"], int(r["idx"])) for r in rows], fields))
 
 
-def active_positions(vocab: Vocabulary) -> Column:
-    """``array<int>`` of each row's positions, one per field in field order."""
-    return F.array(*[vocab.position(f, F.col(f)) for f in vocab.fields])
-
-
 def one_hot(df: DataFrame, vocab: Vocabulary, keep: list[str] | None = None) -> DataFrame:
-    """Add ``active`` to the rows (no level dropped); ``keep`` selects the columns carried."""
+    """Add ``active`` to the rows: their positions, one per field in field order.
+
+    No level is dropped; an unknown value has a null position.  ``keep`` selects the columns
+    carried.
+    """
     cols = keep if keep is not None else df.columns
-    return df.select(*cols, active_positions(vocab).alias("active"))
+    found = df
+    for i, f in enumerate(vocab.fields):
+        terms = vocab.terms_of(df.sparkSession, f, f"_value{i}", f"_pos{i}")
+        found = found.join(terms, _as_text(F.col(f)).eqNullSafe(F.col(f"_value{i}")), "left")
+    return found.select(*cols, F.array(*[f"_pos{i}" for i in range(len(vocab.fields))]).alias("active"))
 
 
 def decode_one_hot(df: DataFrame, vocab: Vocabulary, active: str = "active") -> DataFrame:
     """Map each active position back to its field value; calendar values become ints again."""
-    _, values = vocab.term_arrays()
+    values = constant([v for _, v, _, _ in sorted(vocab.entries, key=lambda e: e[3])], "array<string>")
     out = []
     for i, f in enumerate(vocab.fields):
         v = F.element_at(values, F.get(F.col(active), i) + 1)

@@ -8,10 +8,9 @@ is a constant last feature whose weight starts at 1), step ``t`` is
 
 For one-hot rows ``X'X`` is a table of co-occurrence counts and ``X'y`` a table of label
 sums, so all work that grows with the data is one Spark aggregation over pairs of active
-positions (``gram``).  The iterations then run on the small ``d x d`` result, ``d`` being
-the vocabulary size.  Above ``MAX_GRAM_DIM`` the trainer instead runs one distributed
-gradient aggregation per step.  Label sums are taken as decimals, so they do not depend
-on partitioning or row order.
+positions (``gram``).  The iterations then run on the pairs that occur, never on a full
+square matrix, so one method serves vocabularies of every size.  Label sums are taken as
+decimals, so they do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -20,34 +19,47 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.encoding import Vocabulary
+from tagflow.operators.encoding import Vocabulary, constant
 
-MAX_GRAM_DIM = 3000
 TOLERANCE = 0.001
 _EXACT = "decimal(38,18)"
 
 
 @dataclass
 class Gram:
-    """Sufficient statistics of a one-hot design: counts, label sums, row count."""
+    """Sufficient statistics of a one-hot design: counts of term pairs, label sums, row count."""
 
-    xtx: np.ndarray  # d x d co-occurrence counts
+    rows: np.ndarray  # the pairs of positions that occur together
+    cols: np.ndarray
+    counts: np.ndarray
     xty: np.ndarray  # d label sums
     n: int
     sum_y: float
 
+    def times(self, w: np.ndarray) -> np.ndarray:
+        """``X'X w``."""
+        return np.bincount(self.rows, weights=self.counts * w[self.cols], minlength=len(w))
+
+    def diagonal(self) -> np.ndarray:
+        """How often each term occurs."""
+        own = self.rows == self.cols
+        return np.bincount(self.rows[own], weights=self.counts[own], minlength=len(self.xty))
+
     def with_intercept(self) -> Gram:
-        d = self.xtx.shape[0]
-        g = np.zeros((d + 1, d + 1))
-        g[:d, :d] = self.xtx
-        diag = np.diag(self.xtx)
-        g[:d, d] = diag
-        g[d, :d] = diag
-        g[d, d] = self.n
-        return Gram(g, np.append(self.xty, self.sum_y), self.n, self.sum_y)
+        d = len(self.xty)
+        every, last = np.arange(d), np.full(d, d)
+        return Gram(
+            np.concatenate([self.rows, every, last, [d]]),
+            np.concatenate([self.cols, last, every, [d]]),
+            np.concatenate([self.counts, self.diagonal(), self.diagonal(), [self.n]]),
+            np.append(self.xty, self.sum_y),
+            self.n,
+            self.sum_y,
+        )
 
 
 def _gram_rows(encoded: DataFrame, label: str, by: list[str]) -> DataFrame:
@@ -63,36 +75,30 @@ def _gram_rows(encoded: DataFrame, label: str, by: list[str]) -> DataFrame:
     )
 
 
-def _assemble(rows, d: int) -> Gram:
-    xtx = np.zeros((d, d))
+def _assemble(found: pd.DataFrame, d: int) -> Gram:
+    found = found.sort_values(["i", "j"])
+    pairs, sums, total = found[found["j"] >= 0], found[(found["i"] >= 0) & (found["j"] < 0)], found[found["i"] < 0]
     xty = np.zeros(d)
-    n, sum_y = 0, 0.0
-    for r in rows:
-        i, j = r["i"], r["j"]
-        if i < 0:
-            n, sum_y = int(r["cnt"]), float(r["sum_y"] or 0.0)
-        elif j < 0:
-            xty[i] = float(r["sum_y"] or 0.0)
-        else:
-            xtx[i, j] = float(r["cnt"])
-    return Gram(xtx, xty, n, sum_y)
+    xty[sums["i"].to_numpy(dtype=np.int64)] = sums["sum_y"].fillna(0.0).to_numpy()
+    return Gram(
+        pairs["i"].to_numpy(dtype=np.int64),
+        pairs["j"].to_numpy(dtype=np.int64),
+        pairs["cnt"].to_numpy(dtype=np.float64),
+        xty,
+        int(total["cnt"].sum()),
+        float(total["sum_y"].fillna(0.0).sum()),
+    )
 
 
 def gram(encoded: DataFrame, d: int, label: str = "label") -> Gram:
     """``X'X``, ``X'y``, ``n`` and ``sum y`` of rows with ``active`` positions, in one aggregation."""
-    if d > MAX_GRAM_DIM:
-        raise ValueError(f"vocabulary of {d} terms is above the Gram limit of {MAX_GRAM_DIM}")
-    return _assemble(_gram_rows(encoded, label, []).collect(), d)
+    return _assemble(_gram_rows(encoded, label, []).toArrow().to_pandas(), d)
 
 
-def grams_by(encoded: DataFrame, d: int, key: str, label: str = "label") -> dict:
-    """One Gram per value of ``key`` (for example a holdout repeat), in one aggregation."""
-    if d > MAX_GRAM_DIM:
-        raise ValueError(f"vocabulary of {d} terms is above the Gram limit of {MAX_GRAM_DIM}")
-    grouped: dict = {}
-    for r in _gram_rows(encoded, label, [key]).collect():
-        grouped.setdefault(r[key], []).append(r)
-    return {k: _assemble(rows, d) for k, rows in grouped.items()}
+def grams_by(encoded: DataFrame, d: int, key: str, keys: list, label: str = "label") -> dict:
+    """One Gram for each of ``keys`` (for example holdout repeats), in one aggregation."""
+    found = _gram_rows(encoded, label, [key]).toArrow().to_pandas()
+    return {k: _assemble(found[found[key] == k], d) for k in keys}
 
 
 def descend(g: Gram, iterations: int, step: float, w0: np.ndarray, tol: float = TOLERANCE) -> np.ndarray:
@@ -101,7 +107,7 @@ def descend(g: Gram, iterations: int, step: float, w0: np.ndarray, tol: float =
     if g.n == 0:
         return w
     for t in range(1, iterations + 1):
-        grad = (g.xtx @ w - g.xty) / g.n
+        grad = (g.times(w) - g.xty) / g.n
         w_new = w - (step / math.sqrt(t)) * grad
         if t >= 2 and np.linalg.norm(w_new - w) < tol * max(np.linalg.norm(w_new), 1.0):
             return w_new
@@ -109,33 +115,6 @@ def descend(g: Gram, iterations: int, step: float, w0: np.ndarray, tol: float =
     return w
 
 
-def _descend_distributed(
-    encoded: DataFrame, d: int, label: str, iterations: int, step: float, intercept: bool, tol: float
-) -> np.ndarray:
-    """The same recurrence with one Spark gradient aggregation per step (large vocabularies)."""
-    rows = encoded.select("active", F.col(label).alias("y"))
-    n = rows.count()
-    w = np.zeros(d + (1 if intercept else 0))
-    if intercept:
-        w[d] = 1.0
-    if n == 0:
-        return w
-    for t in range(1, iterations + 1):
-        b0 = float(w[d]) if intercept else 0.0
-        resid = rows.select("active", (score_active(F.col("active"), list(w[:d]), b0) - F.col("y")).alias("r"))
-        grads = resid.select(F.explode(F.concat("active", F.array(F.lit(d)))).alias("i"), "r")
-        sums = {r["i"]: r["g"] for r in grads.groupBy("i").agg(F.sum("r").alias("g")).collect()}
-        grad = np.zeros_like(w)
-        for i, v in sums.items():
-            if i < d or intercept:
-                grad[i] = v
-        w_new = w - (step / math.sqrt(t)) * grad / n
-        if t >= 2 and np.linalg.norm(w_new - w) < tol * max(np.linalg.norm(w_new), 1.0):
-            return w_new
-        w = w_new
-    return w
-
-
 @dataclass
 class LinearModel:
     """Weights over a vocabulary, an optional intercept, and how the label was transformed."""
@@ -168,7 +147,7 @@ class LinearModel:
 
 def score_active(active: Column, weights: list[float], intercept: float = 0.0) -> Column:
     """intercept + the weights at the active positions, summed in field order."""
-    warr = F.array(*[F.lit(float(w)) for w in weights]) if weights else F.array().cast("array<double>")
+    warr = constant([float(w) for w in weights], "array<double>")
     return F.aggregate(active, F.lit(float(intercept)), lambda acc, p: acc + F.element_at(warr, p + 1))
 
 
@@ -195,25 +174,39 @@ def fit_linear(
 ) -> LinearModel:
     """Fit by full-batch gradient descent on rows carrying ``active`` and ``label``."""
     d = vocab.size
-    if d > MAX_GRAM_DIM and gram_stats is None:
-        w = _descend_distributed(encoded, d, label, iterations, step, intercept, tol)
+    g = gram_stats or gram(encoded, d, label)
+    if intercept:
+        w = descend(g.with_intercept(), iterations, step, np.append(np.zeros(d), 1.0), tol)
     else:
-        g = gram_stats or gram(encoded, d, label)
-        if intercept:
-            w0 = np.append(np.zeros(d), 1.0)
-            w = descend(g.with_intercept(), iterations, step, w0, tol)
-        else:
-            w = descend(g, iterations, step, np.zeros(d), tol)
+        w = descend(g, iterations, step, np.zeros(d), tol)
     b0 = float(w[d]) if intercept else 0.0
     settings = {"iterations": iterations, "step": step, "tolerance": tol}
     return LinearModel(vocab, [float(x) for x in w[:d]], b0, intercept, settings=settings)
 
 
+def solve(g: Gram, tol: float = 1e-14) -> np.ndarray:
+    """Solve the normal equations by conjugate gradients, scaled by how often each term occurs."""
+    w, left = np.zeros(len(g.xty)), g.xty.copy()
+    scale = 1 / np.maximum(g.diagonal(), 1)
+    towards = scale * left
+    size = left @ towards
+    goal = tol**2 * size
+    for _ in range(10 * len(w)):
+        if size <= goal:
+            break
+        ahead = g.times(towards)
+        step = size / (towards @ ahead)
+        w += step * towards
+        left -= step * ahead
+        before, size = size, left @ (scale * left)
+        towards = scale * left + size / before * towards
+    return w
+
+
 def fit_least_squares(encoded: DataFrame, vocab: Vocabulary, label: str = "label") -> LinearModel:
-    """Exact least squares (minimum-norm solution of the normal equations).
+    """Exact least squares.
 
     The design is rank-deficient, so weights are not unique; the fitted values are.
     """
-    g = gram(encoded, vocab.size, label)
-    w, *_ = np.linalg.lstsq(g.xtx, g.xty, rcond=None)
+    w = solve(gram(encoded, vocab.size, label))
     return LinearModel(vocab, [float(x) for x in w], 0.0, False, settings={"solver": "ols"})

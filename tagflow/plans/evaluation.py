@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,13 +118,9 @@ def _holdout(spark: SparkSession, data_dir: str):
     prepared = training.settle(snapshots.prepared_zone_sales(spark, data_dir))
     vocab = encoding.fit_vocabulary(prepared, encoding.SALES_FIELDS)
     split = evaluate.holdout_split(encoding.one_hot(prepared, vocab), HOLDOUT_REPEATS)
-    grams = linear.grams_by(split.where("is_train"), vocab.size, "repeat")
-    models = {}
-    for r in range(1, HOLDOUT_REPEATS + 1):
-        g = grams.get(r)
-        if g is None:
-            g = linear.Gram(np.zeros((vocab.size, vocab.size)), np.zeros(vocab.size), 0, 0.0)
-        models[r] = linear.fit_linear(split, vocab, gram_stats=g, **HOLDOUT_SETTINGS)
+    repeats = range(1, HOLDOUT_REPEATS + 1)
+    grams = linear.grams_by(split.where("is_train"), vocab.size, "repeat", [*repeats])
+    models = {r: linear.fit_linear(split, vocab, gram_stats=grams[r], **HOLDOUT_SETTINGS) for r in repeats}
     return split, vocab, models
 
 
@@ -152,7 +147,7 @@ def repeated_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_errors(split: DataFrame, models: dict) -> DataFrame:
     reps = sorted(models)
-    weights = F.array(*[F.array(*[F.lit(float(w)) for w in models[r].weights]) for r in reps])
+    weights = encoding.constant([[float(w) for w in models[r].weights] for r in reps], "array<array<double>>")
     intercepts = F.array(*[F.lit(float(models[r].intercept)) for r in reps])
     slot = F.array_position(F.array(*[F.lit(r) for r in reps]), F.col("repeat")).cast("int")
     w_r = F.element_at(weights, slot)

@@ -59,13 +59,24 @@ def test_trainer_matches_row_by_row_recurrence(spark, odd_dir, intercept, iterat
     assert np.allclose(got, expected, atol=1e-9)
 
 
-def test_distributed_steps_match_gram_steps(spark, small_dir):
-    feats = exports.conversion_features(spark, small_dir)
-    vocab = encoding.fit_vocabulary(feats, encoding.CONVERSION_FIELDS)
-    enc = encoding.one_hot(feats, vocab)
-    via_gram = linear.fit_linear(enc, vocab, iterations=5, step=0.25, intercept=True)
-    stepwise = linear._descend_distributed(enc, vocab.size, "label", 5, 0.25, True, linear.TOLERANCE)
-    assert np.allclose(via_gram.weights + [via_gram.intercept], stepwise, atol=1e-12)
+def test_large_vocabulary_matches_row_by_row_recurrence(spark):
+    n = 120_000
+    df = spark.range(n).selectExpr("concat('tag', id) as tag", "id % 3 as kind", "cast(id % 7 as double) as label")
+    vocab = encoding.fit_vocabulary(df, ["tag", "kind"], fixed={})
+    assert vocab.size == n + 3
+    enc = encoding.one_hot(df, vocab)
+    model = linear.fit_linear(enc, vocab, iterations=5, step=0.25, intercept=True)
+    rows = enc.select("active", "label").toArrow().to_pandas()
+    active, y = np.stack(rows["active"]), rows["label"].to_numpy()
+    w = np.append(np.zeros(vocab.size), 1.0)
+    for t in range(1, 6):
+        error = w[active].sum(axis=1) + w[-1] - y
+        slope = np.append(np.bincount(active.ravel(), np.repeat(error, 2), vocab.size), error.sum()) / n
+        w, before = w - 0.25 / math.sqrt(t) * slope, w
+        assert np.linalg.norm(w - before) >= linear.TOLERANCE * max(np.linalg.norm(w), 1.0)
+    assert np.allclose(model.weights + [model.intercept], w, atol=1e-12)
+    scored = enc.select(F.sum(model.score("active"))).first()[0]
+    assert scored == pytest.approx((w[active].sum(axis=1) + w[-1]).sum())
 
 
 def test_least_squares_fitted_values(spark, odd_dir):
