@@ -87,7 +87,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of the standardized training labels."""
-    return evaluate.histogram(snapshots.prepared_zone_sales(spark, data_dir), "label")
+    return evaluate.histogram(training.settle(snapshots.prepared_zone_sales(spark, data_dir)), "label")
 
 
 def error_by_month_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,19 +119,22 @@ def sold_extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each stage of the snapshot job: documents, tags, sold tags, zone-days, features."""
-    r = reads(spark, data_dir)
-    states = lifecycle.tag_states(r)
+    from tagflow.plans.training import settle
+
+    summary = settle(lifecycle.state_summary(reads(spark, data_dir), with_count=True))
+    states = lifecycle.states_from_summary(summary)
     zone_days = sales.zone_daily_sales(states)
     return stage_counts(
         spark,
         [
-            ("documents", r),
-            ("tags", states),
+            ("documents", summary),
+            ("tags", summary),
             ("sold_tags", states.where(F.col("sold") == 1)),
             ("zone_days", zone_days),
             ("zone_group_days", sales.zone_group_daily_sales(states)),
             ("features", sales.sales_features(zone_days)),
         ],
+        weights={"documents": "n_docs"},
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagflow.operators import presence, sales
 from tagflow.sources import exports as ex
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
+from tagflow.sources.workspace import committed
 from tagflow.streaming.lifecycle_merge import LifecycleTable
 
 EXPORT_LINE_SCHEMA = "line_no bigint, line string, export_file string"
@@ -52,9 +53,13 @@ def start_export_stream(
 
 
 def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """The conversion features after the last committed batch."""
-    store = LifecycleTable(spark, f"{root}/lifecycles")
-    v = store.latest()
+    """The conversion features after the last batch that finished writing them.
+
+    A batch that stopped between its lifecycles and its features is run again by the stream.
+    """
+    v = LifecycleTable(spark, f"{root}/lifecycles").latest()
+    while v > 0 and not committed(spark, f"{root}/features/v{v}"):
+        v -= 1
     if v == 0:
         return spark.createDataFrame([], CONVERSION_FEATURE_SCHEMA)
     return read_features(spark, f"{root}/features/v{v}", CONVERSION_FEATURE_SCHEMA)
