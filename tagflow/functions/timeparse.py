@@ -67,6 +67,13 @@ def request_date(c: Column | str) -> Column:
     return F.when(c.rlike(p), d)
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970 to a time without a zone, the same in every session time zone."""
+    ts = _col(ts)
+    in_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.unix_date(F.to_date(ts)).cast("long") * 86400 + in_day
+
+
 def sold_flag(status: Column | str) -> Column:
     """1 when the status is exactly ``Sold`` (case and spaces matter), else 0, null included."""
     return F.when(_col(status) == F.lit("Sold"), F.lit(1)).otherwise(F.lit(0))

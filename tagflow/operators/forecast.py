@@ -132,17 +132,16 @@ def _terms_of(grid: DataFrame) -> DataFrame:
     return grid.select("*", F.explode(terms).alias("t")).select("*", "t.field", "t.value").drop("t")
 
 
-def score_grid(grid: DataFrame, models: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Score grid rows against model term tables.
+def score_rows(grid: DataFrame, models: DataFrame, terms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Score rows of the grid columns against model term tables; ``carry`` columns come along.
 
-    Returns ``(rows, rejects)``.  ``rows``: grid columns, calendar columns, ``score`` =
-    intercept + matching term weights, and ``prediction`` with the label transform undone.
-    A value without a term adds 0 for ``unseen = 'zero'`` models and rejects the whole
-    request for ``'error'`` models; ``rejects`` lists those requests with a reason.
+    Adds the calendar columns, ``score`` = intercept + matching term weights, ``prediction``
+    with the label transform undone, ``n_unseen`` = values without a term (they add 0) and
+    what the model does with those, ``unseen``.
     """
     m = models.withColumnRenamed("kind", "model_kind").select(*_MODEL_COLUMNS)
     g = grid.drop(*[c for c in _MODEL_COLUMNS if c != "model_id"]).join(m, "model_id").select(
-        *GRID_COLUMNS, *_MODEL_COLUMNS, *calendar_columns("day")
+        *GRID_COLUMNS, *carry, *_MODEL_COLUMNS, *calendar_columns("day")
     )
     t = terms.select(
         F.col("model_id").alias("_model"), F.col("field").alias("_field"), F.col("value").alias("_value"), "weight"
@@ -155,7 +154,7 @@ def score_grid(grid: DataFrame, models: DataFrame, terms: DataFrame) -> tuple[Da
         & unpivoted["value"].eqNullSafe(t["_value"]),
         "left",
     )
-    keys = [*GRID_COLUMNS, *_MODEL_COLUMNS, *CALENDAR_FIELDS]
+    keys = [*GRID_COLUMNS, *carry, *_MODEL_COLUMNS, *CALENDAR_FIELDS]
     per_row = matched.groupBy(*keys).agg(
         F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("weights"),
         F.count(F.when(F.col("weight").isNull(), F.lit(1))).alias("n_unseen"),
@@ -166,12 +165,18 @@ def score_grid(grid: DataFrame, models: DataFrame, terms: DataFrame) -> tuple[Da
         .when(F.col("label_transform") == "log10", F.pow(F.lit(10.0), score))
         .otherwise(score)
     )
+    answers = [score.alias("score"), prediction.alias("prediction"), "unseen", "n_unseen"]
+    return per_row.select("model_id", *GRID_COLUMNS, *carry, *CALENDAR_FIELDS, *answers)
+
+
+def score_grid(grid: DataFrame, models: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Score the rows of requests; returns ``(rows, rejects)``.
+
+    A value without a term rejects the whole request when the model's ``unseen`` is
+    ``'error'``; ``rejects`` lists those requests with a reason.
+    """
     # Scored rows feed both the answers and the rejects, so they are computed once.
-    rows = materialize(
-        per_row.select(
-            *GRID_COLUMNS, *CALENDAR_FIELDS, score.alias("score"), prediction.alias("prediction"), "unseen", "n_unseen"
-        )
-    )
+    rows = materialize(score_rows(grid, models, terms).drop("model_id"))
     unseen_rejects = (
         rows.where((F.col("unseen") == "error") & (F.col("n_unseen") > 0))
         .select("request_id")

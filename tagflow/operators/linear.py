@@ -101,6 +101,20 @@ def grams_by(encoded: DataFrame, d: int, key: str, keys: list, label: str = "lab
     return {k: _assemble(found[found[key] == k], d) for k in keys}
 
 
+def earlier_grams(encoded: DataFrame, d: int, key: str, label: str = "label") -> dict:
+    """For each value of ``key`` but the smallest, the Gram of all rows with a smaller value."""
+    found = _gram_rows(encoded, label, [key]).toArrow().to_pandas()
+    total, grams = None, {}
+    for value, own in found.groupby(key):
+        own = own[["i", "j", "cnt", "sum_y"]]
+        if total is None:
+            total = own
+        else:
+            grams[value] = _assemble(total, d)
+            total = pd.concat([total, own]).groupby(["i", "j"], as_index=False).sum()
+    return grams
+
+
 def descend(g: Gram, iterations: int, step: float, w0: np.ndarray, tol: float = TOLERANCE) -> np.ndarray:
     """Full-batch gradient descent on the Gram statistics."""
     w = w0.astype(float).copy()

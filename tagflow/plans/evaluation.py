@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.calendar import CALENDAR_FIELDS
 from tagflow.operators import encoding, evaluate, linear
-from tagflow.plans import snapshots, training
+from tagflow.operators.forecast import score_rows
+from tagflow.plans import exports, snapshots, training
+from tagflow.sources.tables import table
 from tagflow.sources.workspace import finish_run, new_run
 
 HOLDOUT_REPEATS = 5
@@ -163,3 +166,60 @@ def holdout_errors(split: DataFrame, models: dict) -> DataFrame:
 def holdout_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of the five holdout test errors."""
     return evaluate.histogram(repeated_holdout_errors(spark, data_dir), "test_error")
+
+
+def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every saved model's predictions against what happened, month by month.
+
+    A row that a strict model has no term for is counted but not scored.
+    """
+    models, terms = (table(spark, data_dir, name) for name in ("forecast_models", "model_terms"))
+    converted = exports.conversion_features(spark, data_dir).withColumn("kind", F.lit("conversion"))
+    sold = snapshots.sales_features(spark, data_dir).withColumn("kind", F.lit("zone_sales"))
+    actual = converted.unionByName(sold, allowMissingColumns=True).join(models.select("model_id", "kind"), "kind")
+    rows = actual.select(
+        "model_id",
+        F.lit(None).cast("long").alias("request_id"),
+        F.make_date("year", "month", "day_of_month").alias("day"),
+        "zone",
+        "product_group",
+        "label",
+    )
+    scored = score_rows(rows, models, terms, carry=("label",))
+    usable = F.col("prediction").isNotNull() & ~((F.col("unseen") == "error") & (F.col("n_unseen") > 0))
+    p, a = F.when(usable, F.col("prediction")), F.col("label")
+    log_error = F.when(p > -1, F.pow(F.log1p(p) - F.log1p(a), F.lit(2.0)))
+    return scored.groupBy("model_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(p).alias("n_scored"),
+        F.avg(F.pow(p - a, F.lit(2.0))).alias("mse"),
+        F.avg(F.abs(p - a)).alias("mae"),
+        F.sqrt(F.avg(log_error)).alias("rmsle"),
+    )
+
+
+def conversion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the conversion model on each month when trained on all earlier months.
+
+    One aggregation gives the training statistics of every month; the fitted weights go back
+    as a table, which the rows of each month meet in a join.
+    """
+    rows, vocab = training.encode_conversion(training.settle(exports.conversion_features(spark, data_dir)))
+    rows = rows.withColumn("month_no", F.col("year") * 12 + F.col("month"))
+    weights = []
+    for month, seen in linear.earlier_grams(rows, vocab.size, "month_no").items():
+        model = linear.fit_linear(rows, vocab, gram_stats=seen, **training.CONVERSION_SETTINGS)
+        weights.append(pd.DataFrame({"weight": model.weights}).assign(month_no=month, n_train=seen.n, pos=range(vocab.size)))
+    schema = "month_no int, n_train long, pos int, weight double"
+    names = ["month_no", "n_train", "pos", "weight"]
+    fitted = spark.createDataFrame(pd.concat(weights)[names] if weights else pd.DataFrame(columns=names), schema)
+    scored = (
+        rows.select("month_no", *CALENDAR_FIELDS, "zone", "product_group", "label", F.explode("active").alias("pos"))
+        .join(fitted, ["month_no", "pos"])
+        .groupBy("n_train", *CALENDAR_FIELDS, "zone", "product_group", "label")
+        .agg(F.sum("weight").alias("prediction"))
+    )
+    error = F.col("prediction") - F.col("label")
+    return scored.groupBy("year", "month", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae")
+    )

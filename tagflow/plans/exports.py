@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators import lifecycle, presence, sales
+from tagflow.operators import lifecycle, movement, presence, sales
 from tagflow.operators.counts import preview, stage_counts
 from tagflow.sources import exports as ex
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
@@ -35,7 +35,7 @@ def ingest_exports(spark: SparkSession, raw: DataFrame, out: str) -> tuple[str,
     Header lines are not written, and only rejects keep their raw line.  ``out`` is a new
     folder for each run.
     """
-    classified = ex.classify_lines(raw).where(F.col("outcome") != "header")
+    classified = ex.classify_lines(raw).where(F.col("outcome") != "header").drop("status")
     kept = classified.withColumn("line", F.when(F.col("outcome") == "reject", F.col("line")))
     kept.write.partitionBy("outcome").parquet(out)
     return f"{out}/outcome=read", f"{out}/outcome=reject"
@@ -230,3 +230,23 @@ def days_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_after_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags read again after a sale (returns and reads after checkout)."""
     return lifecycle.seen_after_sale(export_reads(spark, data_dir))
+
+
+def export_folder_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sightings of every valid line of the CSV files under ``folder``."""
+    return ex.export_reads(ex.read_export_text(spark, folder))
+
+
+def tag_dwell_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that each tag spends in each zone between consecutive sightings."""
+    return movement.tag_dwell_by_zone(export_reads(spark, data_dir))
+
+
+def zone_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag moves from zone to zone per day."""
+    return movement.zone_transition_counts(export_reads(spark, data_dir))
+
+
+def returns_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned tags per zone and product group."""
+    return movement.returns_by_zone(ex.classify_lines(lines(spark, data_dir)).where(F.col("outcome") == "read"))

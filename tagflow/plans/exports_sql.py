@@ -180,3 +180,31 @@ SELECT serial, sold_ts, last_ts,
        CAST(CAST(last_ts AS DATE) - CAST(sold_ts AS DATE) AS INT) AS days_after_sale, zone, product_group
 FROM t WHERE sold_ts IS NOT NULL AND last_sold = 0
 """
+
+_STEPS = f"""
+SELECT serial, ts, zone,
+       lead(ts) OVER tag AS next_ts, lead(zone) OVER tag AS next_zone,
+       lead(serial) OVER tag IS NOT NULL AS has_next,
+       last_value(sold) OVER (tag ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS tag_sold
+FROM ({READS}) WINDOW tag AS (PARTITION BY serial ORDER BY {_ORDER})
+"""
+
+TAG_DWELL_BY_ZONE_SQL = f"""
+SELECT serial, zone, CAST(sum(coalesce(date_diff('second', ts, next_ts), 0)) AS BIGINT) AS dwell_seconds,
+       CAST(any_value(tag_sold) AS INT) AS sold
+FROM ({_STEPS}) GROUP BY serial, zone
+"""
+
+ZONE_TRANSITION_COUNTS_SQL = f"""
+SELECT CAST(next_ts AS DATE) AS day, zone AS from_zone, next_zone AS to_zone,
+       count(*) AS n_moves, CAST(sum(tag_sold) AS BIGINT) AS n_sold_moves
+FROM ({_STEPS}) WHERE has_next AND zone IS DISTINCT FROM next_zone GROUP BY ALL
+"""
+
+RETURNS_BY_ZONE_SQL = f"""
+WITH c AS ({CLASSIFIED_LINES})
+SELECT lc.zone, lc.product_group, count(*) AS n_returned
+FROM ({LIFECYCLES}) lc
+WHERE lc.serial IN (SELECT serial FROM c WHERE outcome = 'read' AND v[5] = 'Returned')
+GROUP BY ALL
+"""

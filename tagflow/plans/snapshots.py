@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.timeparse import wall_seconds
 from tagflow.operators import approx, cleaning, lifecycle, quality, sales
 from tagflow.operators.counts import stage_counts
+from tagflow.plans import exports
 from tagflow.sources import snapshots as sn
 from tagflow.sources.files import SALES_FEATURE_SCHEMA, export_text, read_features, write_features
 from tagflow.sources.workspace import finish_run, last_run, new_run
 
 
+# Bounds of the months of the first quarter, in UTC.
+MONTH_STARTS = [f"2024-0{month}-01T00:00:00Z" for month in (1, 2, 3, 4)]
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot documents of a data folder, read with the explicit nested schema."""
     return sn.read_snapshots(spark, f"{data_dir.rstrip('/')}/thing_snapshots.parquet")
@@ -86,6 +92,39 @@ def snapshot_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def monthly_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales features of each month of the quarter as its own table; load them as one.
+
+    A tag seen in two months has a state in each.
+    """
+    root = new_run(spark, "monthly_sales_features", data_dir)
+    paths = []
+    for start, end in zip(MONTH_STARTS, MONTH_STARTS[1:]):
+        docs = sn.snapshot_reads(documents(spark, data_dir), start=start, end=end)
+        paths.append(f"{root}/{start[:7]}")
+        write_features(sales.sales_features(sales.zone_daily_sales(lifecycle.tag_states(docs))), paths[-1])
+    finish_run(spark, root)
+    return read_features(spark, paths, SALES_FEATURE_SCHEMA)
+
+
+def export_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per day and zone by the exports and by the snapshots, in the month both cover."""
+    start, end = MONTH_STARTS[:2]
+    exported = exports.export_reads(spark, data_dir).withColumn("ts", F.timestamp_seconds(wall_seconds("ts")))
+    exported = exported.where((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
+    documented = sn.snapshot_reads(documents(spark, data_dir), start=start, end=end)
+    sold = [sales.zone_daily_sales(lifecycle.tag_states(r)) for r in (exported, documented)]
+    none = F.lit(0).cast("long")
+    both = sold[0].select("day", "zone", F.col("units").alias("e"), none.alias("s")).unionByName(
+        sold[1].select("day", "zone", none.alias("e"), F.col("units").alias("s"))
+    )
+    return (
+        both.groupBy("day", "zone")
+        .agg(F.sum("e").alias("export_units"), F.sum("s").alias("snapshot_units"))
+        .withColumn("difference", F.col("export_units") - F.col("snapshot_units"))
+    )
+
+
 def snapshot_sold_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-day sold-only job: write the features and the per-stage counts of the run.
 

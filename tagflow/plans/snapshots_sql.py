@@ -5,6 +5,7 @@ session time zone.
 """
 
 from tagflow.plans.exports_sql import CALENDAR
+from tagflow.plans.exports_sql import READS as EXPORT_READS
 
 
 def _reads(start: str, end: str, sold_only: bool = False) -> str:
@@ -122,3 +123,22 @@ z AS (SELECT year, month, week_of_month, day_of_month, day_of_week, zone, label
 SELECT * FROM z WHERE label < 0.25
 """
 PREPARED_ZONE_SALES_SQL = PREPARED_ZONE_SALES
+
+_MONTHS = [_reads(f"2024-0{m}-01 00:00:00+00", f"2024-0{m + 1}-01 00:00:00+00") for m in (1, 2, 3)]
+
+MONTHLY_SALES_EXTRACTION_SQL = " UNION ALL ".join(
+    f"SELECT {CALENDAR}, zone, CAST(units AS DOUBLE) AS label FROM ({_zone_days(_states(month))})" for month in _MONTHS
+)
+
+_EXPORTED = f"""
+SELECT serial, timezone('UTC', ts) AS ts, zone, product_group, sold, NULL AS price FROM ({EXPORT_READS})
+WHERE ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2024-02-01'
+"""
+
+EXPORT_SNAPSHOT_RECONCILIATION_SQL = f"""
+WITH e AS ({_zone_days(_states(_EXPORTED))}), s AS ({_zone_days(_states(_MONTHS[0]))})
+SELECT coalesce(e.day, s.day) AS day, coalesce(e.zone, s.zone) AS zone,
+       coalesce(e.units, 0) AS export_units, coalesce(s.units, 0) AS snapshot_units,
+       coalesce(e.units, 0) - coalesce(s.units, 0) AS difference
+FROM e FULL JOIN s ON e.day = s.day AND e.zone IS NOT DISTINCT FROM s.zone
+"""

@@ -14,11 +14,12 @@ a doubled quote inside stands for one) and runs as native regular-expression fun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.timeparse import export_time, sold_flag
 from tagflow.sources.tables import BROADCAST_ROW_LIMIT, spread
+from tagflow.sources.workspace import materialize, path_name
 
 # Field positions of an export line, as its header names them:
 # epc,event_time,reader,antenna,status,zone,rssi,product_group,sku,price,store,brand,description,department
@@ -94,7 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Classify every export line once.
 
     Returns the lines with ``outcome`` ('header', 'read' or 'reject'), ``reason`` for
-    rejects, and the typed read columns (null unless the line is a read).
+    rejects, the typed read columns (null unless the line is a read) and the raw ``status``.
     """
     joined = spread(lines).join(header_lookup(lines), "export_file", "left")
     # Three projections: split once, unquote each field once, then type.  Keeping them
@@ -124,6 +125,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.col(f"_f{SERIAL}").alias("serial"),
         export_time(F.col(f"_f{TIME}")).alias("ts"),
         sold_flag(F.col(f"_f{STATUS}")).alias("sold"),
+        F.col(f"_f{STATUS}").alias("status"),
         F.col(f"_f{ZONE}").alias("zone"),
         F.col(f"_f{PRODUCT_GROUP}").alias("product_group"),
         F.col(f"_f{BRAND}").alias("brand"),
@@ -147,6 +149,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         reason.alias("reason"),
         *[F.col(c) for c in READ_COLUMNS[2:]],
+        F.col("status"),
     )
     # Emitting the classified row through a generator keeps later filters on
     # ``outcome`` above it: pushed below, they would parse every line a second time.
@@ -163,26 +166,30 @@ def export_rejects(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(F.col("outcome") == "reject").select(*REJECT_COLUMNS)
 
 
-def read_export_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read raw export CSV files as lines: ``export_file, line_no, line``.
+def read_export_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all export files under ``folder`` as lines: ``export_file, line_no, line``.
 
-    ``line_no`` is the 1-based position of the line within its file.  Each file is read
-    whole by one task (``wholetext`` keeps line numbering exact), so this suits exports
-    written as many moderate files, the usual layout of reader exports.
+    ``export_file`` is the path below ``folder``, ``line_no`` the 1-based position in the
+    file.  A large file is read by several tasks: each numbers the lines of its own part, and
+    the line counts of the parts before it are added.  The lines are written once in between,
+    so that counts and numbers come from the same division into parts.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths, wholetext=True)
-    split = raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("export_file"),
-        F.split(F.col("value"), r"\r?\n").alias("_lines"),
+    root = f"{path_name(spark, folder)}/"
+    # File paths arrive with escapes such as %20, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    value = F.col("value")
+    parts = materialize(
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder).select(
+            F.substr(path, F.locate(root, path) + len(root)).alias("export_file"),
+            F.col("_metadata.file_block_start").alias("_part"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.when(F.endswith(value, F.lit("\r")), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        )
     )
-    lines = split.select(
-        "export_file",
-        F.size("_lines").alias("_n"),
-        F.posexplode("_lines").alias("_pos", "line"),
-    )
-    # A final line break leaves one empty element after the last line; drop it.
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "export_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
+    counts = parts.groupBy("export_file", "_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("export_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "export_file", "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
+    numbered = parts.join(offsets, ["export_file", "_part"])
+    return numbered.select("export_file", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")

@@ -44,8 +44,8 @@ def write_features(df: DataFrame, path: str, fmt: str = "parquet", single_file:
         writer.format(fmt).save(path)
 
 
-def read_features(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a feature table back with its declared schema."""
+def read_features(spark: SparkSession, path: str | list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a feature table, or several as one, with its declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
         return (

@@ -90,6 +90,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_name(spark: SparkSession, path: str) -> str:
+    """The absolute path without its scheme and host."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster uses."""
     p, fs = _fs(spark, path)

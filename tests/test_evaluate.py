@@ -99,3 +99,62 @@ def test_holdout_run_keeps_weights_and_errors_that_agree_row_by_row(spark, small
     for k, own in errors.items():
         assert kept[k].n_test == len(own)
         assert abs(kept[k].test_error - sum(own) / len(own)) <= 1e-6 * kept[k].test_error
+
+
+def test_backtest_equals_one_fit_per_month(spark, small_dir):
+    from tagflow.operators import linear
+    from tagflow.plans import evaluation, exports, training
+
+    got = {(r["year"], r["month"]): r for r in evaluation.conversion_backtest(spark, small_dir).collect()}
+    rows, vocab = training.encode_conversion(training.settle(exports.conversion_features(spark, small_dir)))
+    all_rows = rows.collect()
+    months = sorted({(r["year"], r["month"]) for r in all_rows})
+    assert sorted(got) == months[1:]
+    for year, month in {months[1], months[-1]}:
+        earlier = rows.where(f"year * 12 + month < {year * 12 + month}")
+        weights = linear.fit_linear(earlier, vocab, **training.CONVERSION_SETTINGS).weights
+        tested = [r for r in all_rows if (r["year"], r["month"]) == (year, month)]
+        errors = [sum(weights[p] for p in r["active"]) - r["label"] for r in tested]
+        r = got[year, month]
+        assert (r["n_train"], r["n_test"]) == (earlier.count(), len(tested))
+        assert r["mse"] == pytest.approx(sum(e * e for e in errors) / len(errors))
+        assert r["mae"] == pytest.approx(sum(map(abs, errors)) / len(errors))
+
+
+def test_saved_model_accuracy_row_by_row(spark, small_dir):
+    import math
+
+    from tagflow.plans import evaluation, exports, snapshots
+    from tagflow.sources.tables import table
+
+    terms = {(t["model_id"], t["field"], t["value"]): t["weight"] for t in table(spark, small_dir, "model_terms").collect()}
+    actual = {
+        "conversion": exports.conversion_features(spark, small_dir).collect(),
+        "zone_sales": snapshots.sales_features(spark, small_dir).collect(),
+    }
+    expected = {}
+    for m in table(spark, small_dir, "forecast_models").collect():
+        for r in actual.get(m["kind"], []):
+            r = r.asDict()
+            label = r.pop("label")
+            found = [terms.get((m["model_id"], k, None if v is None else str(v))) for k, v in r.items()]
+            entry = expected.setdefault((m["model_id"], r["year"], r["month"]), [0, []])
+            entry[0] += 1
+            if None in found and m["unseen"] == "error":
+                continue
+            p = m["intercept"] + sum(w or 0 for w in found)
+            if m["label_transform"] == "zscore":
+                p = p * m["label_std"] + m["label_mean"]
+            elif m["label_transform"] == "log10":
+                p = 10**p
+            entry[1].append((p, label))
+    got = {(r["model_id"], r["year"], r["month"]): r for r in evaluation.saved_model_accuracy(spark, small_dir).collect()}
+    assert set(got) == set(expected) and got
+    mean = lambda values: sum(values) / len(values) if values else None
+    for key, (n, scored) in expected.items():
+        r = got[key]
+        logs = mean([(math.log1p(p) - math.log1p(a)) ** 2 for p, a in scored if p > -1])
+        assert (r["n_rows"], r["n_scored"]) == (n, len(scored))
+        assert r["mse"] == pytest.approx(mean([(p - a) ** 2 for p, a in scored]))
+        assert r["mae"] == pytest.approx(mean([abs(p - a) for p, a in scored]))
+        assert r["rmsle"] == (None if logs is None else pytest.approx(math.sqrt(logs)))

@@ -148,6 +148,9 @@ def test_ingest_rerun_replaces(spark, small_dir):
         "feature_preview",
         "feature_file_roundtrip",
         "export_stage_counts",
+        "tag_dwell_by_zone",
+        "zone_transition_counts",
+        "returns_by_zone",
     ],
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -179,25 +182,26 @@ def test_incremental_merge_equals_batch_and_resumes(spark, odd_dir, scratch):
 def test_raw_csv_files_read_with_line_numbers(spark, scratch):
     import os
 
-    # Export files made up for the test, one with a final line break and one without.
-    os.makedirs(f"{scratch}/csv")
-    with open(f"{scratch}/csv/one.csv", "w", encoding="utf-8") as fh:
-        fh.write(HEADER + "\n" + line("A", "1/2/24 3:04", "Sold", "Café Corner", "g") + "\n\n")
-    with open(f"{scratch}/csv/two.csv", "w", encoding="utf-8") as fh:
-        fh.write(HEADER + "\n" + line("B", "1/2/24 3:05", "InStore", "TV", "g"))
-    with open(f"{scratch}/csv/three.csv", "w", encoding="utf-8", newline="") as fh:
-        fh.write(HEADER + "\r\n" + line("C", "1/2/24 3:06", "Sold", "Audio", "g") + "\r\n")
-    paths = [f"{scratch}/csv/{n}.csv" for n in ("one", "two", "three")]
-    lines = ex.read_export_text(spark, paths)
+    # Export files made up for the test: two of the same name, a blank line, Windows line ends.
+    files = {
+        "one.csv": HEADER + "\n" + line("A", "1/2/24 3:04", "Sold", "Café Corner", "g") + "\n\n",
+        "more/one.csv": "other header\n" + line("B", "1/2/24 3:05", "InStore", "TV", "g"),
+        "a b+c%20.csv": HEADER + "\r\n" + line("C", "1/2/24 3:06", "Sold", "Audio", "g") + "\r\n",
+    }
+    os.makedirs(f"{scratch}/csv/more")
+    for name, text in files.items():
+        with open(f"{scratch}/csv/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    lines = ex.read_export_text(spark, f"{scratch}/csv")
     got = sorted((r["export_file"], r["line_no"], r["line"][:3]) for r in lines.collect())
     assert got == [
+        ("a b+c%20.csv", 1, "epc"),
+        ("a b+c%20.csv", 2, "C,1"),
+        ("more/one.csv", 1, "oth"),
+        ("more/one.csv", 2, "B,1"),
         ("one.csv", 1, "epc"),
         ("one.csv", 2, "A,1"),
         ("one.csv", 3, ""),
-        ("three.csv", 1, "epc"),
-        ("three.csv", 2, "C,1"),
-        ("two.csv", 1, "epc"),
-        ("two.csv", 2, "B,1"),
     ]
     reads = {r["serial"]: (r["zone"], r["department"]) for r in ex.export_reads(lines).collect()}
     assert reads == {"A": ("Café Corner", "D1"), "B": ("TV", "D1"), "C": ("Audio", "D1")}
@@ -205,6 +209,21 @@ def test_raw_csv_files_read_with_line_numbers(spark, scratch):
     assert rejects == [("one.csv", 3, "short")]
 
 
+def test_one_large_file_is_numbered_across_its_parts(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/csv")
+    texts = [f"line {i}" + "x" * (i % 90) for i in range(1, 5001)]
+    with open(f"{scratch}/csv/large.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(texts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = ex.read_export_text(spark, f"{scratch}/csv").orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r["line_no"], r["line"]) for r in got] == list(enumerate(texts, 1))
+
+
 def test_days_to_sale_against_lifecycles(spark, odd_dir):
     import statistics
 

@@ -82,6 +82,8 @@ def test_scope_and_window_reach_the_scan(spark, small_dir):
         "zone_support",
         "supported_zone_sales",
         "prepared_zone_sales",
+        "monthly_sales_extraction",
+        "export_snapshot_reconciliation",
     ],
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
