@@ -129,24 +129,65 @@ class AttentionModel:
             "bias": error.sum(axis=(0, 1)),
         }
 
-    def score(self, texts: list[np.ndarray], at_once: int = 512) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """log10 probability of each text, given as token ids; every token is scored once."""
         windows = np.concatenate([windows_of(self.symbol[ids]) for ids in texts])
-        found = []
-        targets = np.full((len(windows), STRIDE), -1, dtype=np.int64)
+        targets = np.full((len(windows), STRIDE), -1, dtype=np.int32)
         row, ends = 0, []
         for ids in texts:
             blocks = -(-len(ids) // STRIDE)
             targets[row : row + blocks].reshape(-1)[: len(ids)] = self.token_class[ids]
             row += blocks
             ends.append(row)
+        project = self._projections()
+        found = []
         for start in range(0, len(windows), at_once):
-            logits = self._forward(windows[start : start + at_once])[-1]
-            goal = targets[start : start + at_once]
-            logits -= logits.max(axis=2, keepdims=True)
-            own = np.take_along_axis(logits, np.maximum(goal, 0)[:, :, None], axis=2)[:, :, 0]
-            chance = (own - np.log(np.exp(logits, out=logits).sum(axis=2))) / np.log(10)
-            found.append(np.where(goal >= 0, chance, 0).sum(axis=1, dtype=np.float64))
+            logits = self._logits(windows[start : start + at_once], project)
+            goal = targets[start : start + at_once].reshape(-1)
+            logits -= logits.max(axis=0)
+            own = logits[np.maximum(goal, 0), np.arange(len(goal))]
+            chance = (own - np.log(np.exp(logits, out=logits).sum(axis=0))) * np.float32(1 / np.log(10))
+            found.append(np.where(goal >= 0, chance, 0).reshape(-1, STRIDE).sum(axis=1, dtype=np.float64))
         sums = np.concatenate([[0], np.cumsum(np.concatenate(found))])
         by_text = np.diff(sums[[0, *ends]])
         return by_text + np.array([self.within[ids].sum(dtype=np.float64) for ids in texts])
+
+    def _projections(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Keys, values, queries and inputs of every symbol and of every place.
+
+        A token's vector is the sum of its symbol's and its place's, so its projections can be
+        looked up and added instead of multiplied out for each token.
+        """
+        w = self.weights
+        late = w["places"][-STRIDE:]
+        scale = np.float32(WIDTH**-0.5)
+        return {
+            "key": (w["symbols"] @ w["key"], w["places"] @ w["key"]),
+            "value": (w["symbols"] @ w["value"], w["places"] @ w["value"]),
+            "query": (w["symbols"] @ w["query"] * scale, late @ w["query"] * scale),
+            "input": (w["symbols"], late),
+        }
+
+    def _logits(self, windows: np.ndarray, project: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """One column of class scores per scored token; the values of ``_forward``.
+
+        Classes and heeded places come first in the arrays, since numpy reduces long rows faster.
+        """
+
+        def of(name: str, symbols: np.ndarray) -> np.ndarray:
+            by_symbol, by_place = project[name]
+            found = np.take(by_symbol, symbols, axis=0)
+            found += by_place
+            return found
+
+        late = windows[:, -STRIDE:]
+        heed = of("key", windows) @ of("query", late).transpose(0, 2, 1)
+        heed += self._future.T
+        heed -= heed.max(axis=1, keepdims=True)
+        np.exp(heed, out=heed)
+        hidden = heed.transpose(0, 2, 1) @ of("value", windows)
+        hidden /= heed.sum(axis=1)[:, :, None]
+        hidden += of("input", late)
+        logits = self.weights["out"].T @ hidden.reshape(-1, WIDTH).T
+        logits += self.weights["bias"][:, None]
+        return logits

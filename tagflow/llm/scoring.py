@@ -31,8 +31,8 @@ COUNTED_TOGETHER = 500_000
 # Windows of text that the attention model is fitted to, at most about.
 TRAIN_WINDOWS = 60_000
 WINDOWS_PER_DOCUMENT = 20
-# Tokens scored together, apart from a longer text.
-SCORED_TOGETHER = 200_000
+# Words scored together, apart from a longer text.
+SCORED_TOGETHER = 300_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -40,9 +40,10 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def _ids(subwords, words: list[bytes]) -> np.ndarray:
-    spelled = b" ".join(words).decode("utf-8", "replace").split(" ") if words else []
-    return np.append(np.frombuffer(subwords.encode_words(spelled), dtype="<u4"), np.uint32(END_ID)).astype(np.int64)
+def _ids(subwords, texts: list[list[bytes]]) -> list[np.ndarray]:
+    """Subword ids of each text's words, every word with a space before it, and of the end."""
+    spelled = [b" ".join([b"", *words]).decode("utf-8", "replace") for words in texts]
+    return [np.append(ids, np.uint32(END_ID)) for ids in subwords.encode_all(spelled)]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def _training_windows(texts: DataFrame, definition, model: AttentionModel) -> tu
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = _ids(subwords, words_of(text))
+                (ids,) = _ids(subwords, [words_of(text)])
                 windows = windows_of(symbol[ids])
                 goals = np.full(len(windows) * STRIDE, -1, dtype=np.int32)
                 goals[: len(ids)] = token_class[ids]
@@ -137,14 +138,13 @@ def score_documents(docs: DataFrame, learn_from: str, tokenizer_path: str | None
         for batch in batches:
             some, size = [], 0
             for row in batch.itertuples(index=False):
-                words = words_of(row.text)
-                some.append((row, words, _ids(subwords, words)))
-                size += len(some[-1][2])
+                some.append((row, words_of(row.text)))
+                size += len(some[-1][1])
                 if size > SCORED_TOGETHER:
-                    yield _scored(some, counts, scale, shared.value)
+                    yield _scored(some, subwords, counts, scale, shared.value)
                     some, size = [], 0
             if some:
-                yield _scored(some, counts, scale, shared.value)
+                yield _scored(some, subwords, counts, scale, shared.value)
 
     parts = rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
         score, "row long, doc_id long, learnt boolean, word binary, n long, known long, base double, score double"
@@ -168,11 +168,11 @@ def score_documents(docs: DataFrame, learn_from: str, tokenizer_path: str | None
     )
 
 
-def _scored(some: list[tuple], counts: dict[bytes, int], scale: float, model: AttentionModel) -> pd.DataFrame:
+def _scored(some: list[tuple], subwords, counts: dict[bytes, int], scale: float, model: AttentionModel) -> pd.DataFrame:
     """One row per document, with the score of its frequent words, and one per rarer word."""
     out: list[tuple] = []
-    scores = model.score([ids for _, _, ids in some])
-    for (row, words, _), score in zip(some, scores):
+    scores = model.score(_ids(subwords, [words for _, words in some]))
+    for (row, words), score in zip(some, scores):
         tally = Counter(words)
         tally[END] = 1
         rare = [(w, n) for w, n in tally.items() if w not in counts]
