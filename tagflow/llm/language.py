@@ -25,6 +25,9 @@ SAMPLE_PER_LANGUAGE = 3_000
 # Bytes scored at once, which bounds the memory that a very long text takes.
 SLICE = 1 << 20
 
+# Bytes of text whose triples are counted together.
+COUNTED_TOGETHER = 4_000_000
+
 
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
@@ -100,7 +103,9 @@ def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            # Texts are counted in groups of bounded size, apart from a longer text.
+            group = batch["text"].map(len).cumsum() // COUNTED_TOGETHER
+            for (lang, _), texts in batch.groupby(["lang", group])["text"]:
                 found = [_triples(np.frombuffer(t, dtype=np.uint8).astype(np.int32)) for t in texts if t]
                 triple, n = np.unique(np.concatenate(found or [np.empty(0, np.int32)]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "triple": triple, "n": n})
