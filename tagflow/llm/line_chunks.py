@@ -1,10 +1,10 @@
 """Removal of passages that many documents repeat, by content-defined chunks of lines.
 
-A document is cut into chunks of lines.  A hash over a window of line hashes decides where
-a chunk ends, so the cuts depend on the lines nearby and not on their position: a passage
-gets the same chunks wherever it stands.  A line long enough to be a passage by itself is a
-chunk of its own.  Of every repeated chunk the first copy stays and the others go, after a
-comparison of their bytes.  Everything here is DataFrame functions.
+The chunks of a document are the shortest runs of lines with ``MIN_WORDS`` words that start
+or end at each of its lines.  They overlap, and nothing outside a chunk decides where it
+begins or ends, so a passage gets the same chunks wherever it stands, and they cover every
+line of a passage that has enough words.  Of every repeated chunk the first copy stays and
+the others go, after a comparison of their bytes.  Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,66 +14,75 @@ from pyspark.sql import functions as F
 
 from tagflow.sources.workspace import materialize
 
-# A chunk ends after one line in so many, on average.
-MEAN_LINES = 2
-# Lines whose hashes decide whether a chunk ends after the last of them.
-WINDOW = 2
-# A repeated chunk is removed if it has so many words.
+# A repeated passage is removed if it has so many words.
 MIN_WORDS = 20
-# A line of so many words is a chunk by itself.
-LONG_LINE_WORDS = 50
+
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.regexp_count(text, F.lit(WORD))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk of the texts of ``id, body, text``.
 
-    ``start`` and ``stop`` are the first and last line number (from 0), ``h`` a hash over
-    the hashes of the lines and ``words`` their number of words.
+    ``start`` and ``stop`` are the first and last line number (from 0) and ``h`` is a hash
+    over the hashes of the lines.  Lines without words count for nothing; those between two
+    lines with words belong to the first of them.
     """
-    doc = Window.partitionBy("id", "body").orderBy("pos")
+    doc = Window.partitionBy("id", "body")
     lines = docs.select("id", "body", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")).select(
         "id", "body", "pos", F.xxhash64("line").alias("h"), _words(F.col("line")).alias("words")
     )
-    window = F.xxhash64(*[F.lag("h", k).over(doc) for k in range(1, WINDOW + 1)])
-    starts = (
-        (F.col("pos") == 0)
-        | (F.col("words") >= LONG_LINE_WORDS)
-        | (F.lag("words").over(doc) >= LONG_LINE_WORDS)
-        | (F.pmod(window, F.lit(MEAN_LINES)) == 0)
+    in_order = doc.orderBy("pos")
+    counted = (
+        lines.where("words > 0")
+        .withColumns({"until": F.sum("words").over(in_order), "next": F.lead("pos").over(in_order)})
+        .select(
+            "id", "body", "until", (F.col("until") - F.col("words")).alias("before"),
+            F.struct("pos", "h", "until", (F.col("until") - F.col("words")).alias("before"),
+                     F.coalesce(F.col("next") - 1, "pos").alias("stop")).alias("line"),
+        )
     )
-    numbered = lines.withColumn("starts", starts.cast("int")).withColumn("chunk", F.sum("starts").over(doc))
-    in_order = F.array_sort(F.collect_list(F.struct("pos", "h")))
-    return numbered.groupBy("id", "body", "chunk").agg(
-        F.min("pos").alias("start"),
-        F.max("pos").alias("stop"),
-        F.xxhash64(F.transform(in_order, lambda x: x["h"])).alias("h"),
-        F.sum("words").alias("words"),
+    # Each line has a word at least, which bounds the lines that these ranges hold.
+    ahead = F.collect_list("line").over(doc.orderBy("before").rangeBetween(0, MIN_WORDS - 1))
+    behind = F.collect_list("line").over(doc.orderBy("until").rangeBetween(1 - MIN_WORDS, 0))
+    runs = counted.withColumn("ahead", ahead).withColumn("behind", behind)
+    from_here = F.when(F.element_at("ahead", -1)["until"] - F.col("before") >= MIN_WORDS, F.col("ahead"))
+    # Without its last line a run must be long enough too, or it is also one that starts at a line.
+    to_here = F.when(F.col("before") - F.element_at("behind", 1)["before"] >= MIN_WORDS, F.col("behind"))
+    return runs.select("id", "body", F.explode(F.array_compact(F.array(from_here, to_here))).alias("run")).select(
+        "id",
+        "body",
+        F.element_at("run", 1)["pos"].alias("start"),
+        F.element_at("run", -1)["stop"].alias("stop"),
+        F.xxhash64(F.col("run")["h"]).alias("h"),
     )
 
 
 def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of the text, and ``lines_removed``.
+    """``docs`` with repeated passages cut out of the text, and ``lines_removed``.
 
-    The copy that stays is the one in the document with the smallest id (null ids come
-    last), and the first one there.  Rows with equal id and text count as one document and
+    A line goes if it lies in a run of lines with ``MIN_WORDS`` words or more that stands
+    earlier too: in a document with a smaller id (null ids come last), or further up.  Rows with equal id and text count as one document and
     come out alike.  A null text stays null; a text that loses all its lines is empty.
     Other columns pass through, whatever their names (``lines_removed`` is replaced).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
     texts = texts.where("text is not null")
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "body", "start")
-    cut = materialize(
-        chunks(texts).where(F.col("words") >= MIN_WORDS).select("id", "body", "h", "start", "stop", place.alias("place"))
-    )
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "body", "start", "stop")
+    cut = materialize(chunks(texts)).withColumn("place", place)
     firsts = cut.groupBy("h").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
+    # Where a copy overlaps the one that stays, only the lines after that one can go.
+    here = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("body") == F.col("first.body"))
+    gone_from = F.when(here, F.greatest("start", F.col("first.stop") + 1)).otherwise(F.col("start"))
+    is_first = F.col("place") == F.col("first")
     suspects = cut.join(firsts.select("h", "first"), "h").groupBy("id", "body").agg(
-        F.collect_set(F.struct("h", "start", "stop", (F.col("place") == F.col("first")).alias("is_first"))).alias("spans")
+        F.collect_set(F.struct("h", "start", "stop", gone_from.alias("gone_from"), is_first.alias("is_first"))).alias("spans")
     )
     same_doc = F.col("id").eqNullSafe(F.col("s_id")) & (F.col("body") == F.col("s_body"))
+    size = F.col("span.stop") - F.col("span.start") + 1
     spelled = materialize(
         texts.join(suspects.withColumnsRenamed({"id": "s_id", "body": "s_body"}), same_doc)
         .select("id", "body", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("span"))
@@ -81,7 +90,7 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
             "id",
             "body",
             "span.*",
-            F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.stop") - F.col("span.start") + 1), "\n").alias("chunk"),
+            F.array_join(F.filter(F.slice("lines", F.col("span.start") + 1, size), lambda line: line.rlike(WORD)), "\n").alias("chunk"),
         )
     )
     # Equal hashes only make a suspect: the bytes must equal those of the copy that stays.
@@ -91,7 +100,7 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .join(stays, "h")
         .where("chunk = first_chunk")
         .groupBy(F.col("id").alias("s_id"), F.col("body").alias("s_body"))
-        .agg(F.flatten(F.collect_set(F.sequence("start", "stop"))).alias("gone"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("gone_from", "stop")))).alias("gone"))
     )
     rows = docs.drop("lines_removed").withColumn("_doc", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body")))
     found = rows.join(

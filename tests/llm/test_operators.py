@@ -141,6 +141,26 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert found[None].lines_removed >= 4 and found[None].text.startswith("start")
 
 
+@pytest.mark.parametrize("sizes", [[30] * 2, [15] * 4, [20] * 3, [10] * 6, [1] * 25, [19, 1, 30, 2], [3, 0, 18, 0, 5]])
+def test_passages_of_short_lines_go_whole(spark, sizes):
+    texts, expected = [], []
+    for k in range(12):
+        passage = "\n".join(prose(1000 * k + j, n) for j, n in enumerate(sizes))
+        for copy in (100, 200):
+            above, below = ("\n".join(prose(1000 * k + copy + 10 * j + m, 8) for m in range(3)) for j in (1, 2))
+            texts.append(f"{above}\n{passage}\n{below}")
+            expected.append(texts[-1] if copy == 100 else f"{above}\n{below}")
+    found = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(documents(spark, [*texts, None])).collect()}
+    assert [found[i + 1].text for i in range(len(texts))] == expected
+    assert {found[i].lines_removed for i in range(2, len(texts) + 1, 2)} == {len(sizes)}
+
+
+def test_a_copy_that_overlaps_the_first_leaves_it_whole(spark):
+    line = prose(8, 10)
+    (row,) = line_chunks.drop_repeated_chunks(documents(spark, ["\n".join([line] * 5)])).collect()
+    assert (row.text, row.lines_removed) == (f"{line}\n{line}", 3)
+
+
 def test_repetition_measures_by_hand(spark):
     line = "one two three four five six"
     text = f"{line}\n{line}\n \n" + prose(6, 200) + " #*"
