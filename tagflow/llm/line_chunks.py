@@ -36,8 +36,10 @@ def chunks(docs: DataFrame) -> DataFrame:
         "id", "body", "pos", F.xxhash64("line").alias("h"), _words(F.col("line")).alias("words")
     )
     in_order = doc.orderBy("pos")
+    # Rows that repeat both id and text are one document: each of its lines counts once.
+    once = lines.where("words > 0").withColumn("last", F.lag("pos").over(in_order)).where("not pos <=> last")
     counted = (
-        lines.where("words > 0")
+        once
         .withColumns({"until": F.sum("words").over(in_order), "next": F.lead("pos").over(in_order)})
         .select(
             "id", "body", "until", (F.col("until") - F.col("words")).alias("before"),

@@ -155,6 +155,14 @@ def test_passages_of_short_lines_go_whole(spark, sizes):
     assert {found[i].lines_removed for i in range(2, len(texts) + 1, 2)} == {len(sizes)}
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    passage = "\n".join(prose(s, 12) for s in range(70, 74))
+    texts = [f"{prose(60, 9)}\n{passage}", f"{passage}\n{prose(61, 9)}"]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[1]), (None, texts[1]), (None, texts[1])]
+    found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in found) == [(1, texts[0]), *[(2, prose(61, 9))] * 2, *[(9, "")] * 2]
+
+
 def test_a_copy_that_overlaps_the_first_leaves_it_whole(spark):
     line = prose(8, 10)
     (row,) = line_chunks.drop_repeated_chunks(documents(spark, ["\n".join([line] * 5)])).collect()
