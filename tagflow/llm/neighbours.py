@@ -7,8 +7,10 @@ neighbours tend to be neighbours; the lists improve until a round changes little
 that is full of links is saturated and may grow.  A sample of vectors compared with all
 others audits the recall, and the search goes on while links are missing.
 
-Links join vectors to components.  Inside a component all vectors are compared in blocks of
-bounded size, which completes the links that a list had no room for.
+Links join vectors to components.  A list full of close links has no room for those that lead
+to another component, so large components that lie near each other are compared as a whole.
+Inside a component all vectors are compared too, which completes the links.  Both go by blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -142,6 +144,82 @@ def _flat(lists: pa.ListArray, name: str, number: str) -> tuple[np.ndarray, np.n
     return members.field(name).to_numpy(), members.field(number).to_numpy(), _units(list(rows)), ends
 
 
+def _near_components(large: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: pairs of components that may hold a link, by the triangle inequality of angles.
+
+    The vector whose node names a component stands for it, with the largest angle from there
+    to a member.
+    """
+    middles = large.where("node = component").select("component", "kind", F.col("vector").alias("middle"))
+
+    def angles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = _units([*batch["vector"], *batch["middle"]])
+            sims = (units[: len(batch)] * units[len(batch) :]).sum(axis=1)
+            yield pd.DataFrame({"component": batch["component"], "reach": np.arccos(np.clip(sims, -1, 1))})
+
+    measured = large.select("component", "vector").join(middles.drop("kind"), "component")
+    reach = measured.mapInPandas(angles, "component long, reach double").groupBy("component").agg(F.max("reach").alias("reach"))
+    sizes = middles.groupBy("kind").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    dealt = middles.join(reach, "component").join(sizes, "kind").withColumn("part", F.pmod(F.xxhash64("component"), F.col("parts")))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    groups = meeting.groupBy("kind", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).agg(
+        F.collect_list(F.struct("component", F.col("middle").alias("vector"), "reach")).alias("near")
+    )
+    # Angles are rounded, which must not lose a pair.
+    widest = np.arccos(threshold) + 1e-6
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, reach, units, ends = _flat(batch.column("near"), "component", "reach")
+            for a, b in zip(ends, ends[1:]):
+                apart = np.arccos(np.clip(units[a:b] @ units[a:b].T, -1, 1))
+                close = (apart <= reach[a:b, None] + reach[None, a:b] + widest) & (nodes[a:b, None] < nodes[None, a:b])
+                rows, columns = np.nonzero(close)
+                yield pa.RecordBatch.from_pydict({"a": nodes[a:b][rows], "b": nodes[a:b][columns]})
+
+    return groups.select("near").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _bridges(members: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: links between components whose members may have lists full of links.
+
+    Only components with more members than a list has places are compared: a shorter list
+    of links has room for all others.  Any two of them get a link per pair of blocks at most.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > LIST_SIZE)
+    parts = sizes.select("component", F.ceil(F.col("size") / BLOCK).alias("parts"))
+    large = materialize(members.join(parts, "component"))
+    pairs = materialize(_near_components(large, threshold))
+    sides = pairs.select("a", "b", F.col("a").alias("component"), F.col("b").alias("facing")).union(
+        pairs.select("a", "b", F.col("b").alias("component"), F.col("a").alias("facing"))
+    )
+    faced = sides.join(parts.withColumnsRenamed({"component": "facing", "parts": "facing_parts"}), "facing")
+    meeting = (
+        large.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+        .join(faced, "component")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("facing_parts") - 1)))
+        .withColumn("left", F.col("component") == F.col("a"))
+    )
+    i, j = F.when(F.col("left"), F.col("part")).otherwise(F.col("other")), F.when(F.col("left"), F.col("other")).otherwise(F.col("part"))
+    groups = meeting.groupBy("a", "b", i.alias("i"), j.alias("j")).agg(
+        F.collect_list(F.struct("node", "vector", F.col("left").cast("int").alias("left"))).alias("near")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, left, units, ends = _flat(batch.column("near"), "node", "left")
+            found = []
+            for start, end in zip(ends, ends[1:]):
+                ours, theirs = start + np.flatnonzero(left[start:end] == 1), start + np.flatnonzero(left[start:end] == 0)
+                rows, columns = np.nonzero(units[ours] @ units[theirs].T >= threshold)
+                found += [(nodes[ours[r]], nodes[theirs[c]]) for r, c in zip(rows[:1], columns[:1])]
+            a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return groups.select("near").mapInArrow(compare, "a long, b long")
+
+
 def _links_inside(members: DataFrame, threshold: float) -> DataFrame:
     """``node, others``: rows linked to each node, from all pairs within its component.
 
@@ -205,7 +283,8 @@ def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
     ``n_links`` counts the rows linked to a row, ``component_id`` is the smallest id
     reachable, and ``kept`` marks the row that has it.  Rows without a label, and vectors
     that are null, zero or hold a null or non-finite number, link with nothing.  Equal
-    vectors are searched once.  A null id never is the smallest, unless it is alone.
+    vectors are searched once.  A null id never is the smallest, unless it is alone.  If the
+    search still misses links of a sample after its last round, an error says so.
     """
     rows = table.select(
         F.col("vec_id").cast("long"),
@@ -227,9 +306,15 @@ def near_duplicates(table: DataFrame, threshold: float = 0.98) -> DataFrame:
             continue
         links = lists.where(F.col("sim") >= threshold).select(F.col("u").alias("a"), F.col("v").alias("b"))
         groups = materialize(connected_components(links))
+        # Each component is a star around the node that names it, to which the bridges are added.
+        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = materialize(connected_components(stars.union(_bridges(vectors.join(groups, "node"), threshold))))
         counted = materialize(_links_inside(vectors.join(groups, "node"), threshold))
-        if audit(vectors, counted, threshold) >= WANTED_RECALL:
+        recall = audit(vectors, counted, threshold)
+        if recall >= WANTED_RECALL:
             break
+    else:
+        raise RuntimeError(f"the search found only {recall:.1%} of the links of a sample after {MAX_ROUNDS} rounds")
     placed = rows.drop("kind", "vector").join(groups, "node", "left").join(counted, "node", "left").join(
         vectors.select("node", "n"), "node", "left"
     )

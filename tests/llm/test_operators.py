@@ -301,6 +301,24 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(300, 305))
 
 
+def test_tight_groups_of_embeddings_are_linked(spark):
+    rng = np.random.default_rng(4)
+    middles = np.eye(24)[:3].copy()
+    middles[1] = 0.985 * middles[0] + np.sqrt(1 - 0.985**2) * middles[1]
+    vectors = np.repeat(middles, 100, axis=0) + 0.0005 * rng.standard_normal((300, 24))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = sorted(neighbours.near_duplicates(table).collect())
+    assert [(r.n_links, r.component_id) for r in found] == [(199, 0)] * 200 + [(99, 200)] * 100
+
+
+def test_missed_embedding_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "audit", lambda *_: 0.5)
+    monkeypatch.setattr(neighbours, "MAX_ROUNDS", 1)
+    table = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1)], "vec_id long, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="50.0%"):
+        neighbours.near_duplicates(table)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS).where("false")
     sized = docs.select("doc_id", "source", F.lit(1).cast("long").alias("size"))
