@@ -85,11 +85,12 @@ def _subword_counts(words: DataFrame, definition, size: int) -> np.ndarray:
 
 
 def _training_windows(texts: DataFrame, definition, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded sample of windows, spread evenly over the training texts."""
+    """A bounded sample of windows, spread evenly over the rows of ``doc_id, text`` that hold words."""
+    texts = texts.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"))
     total = max(1, texts.count())
     scale = 1_000_000
     share = -(-TRAIN_WINDOWS * scale // (WINDOWS_PER_DOCUMENT * total))
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share)
+    some = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)) < share)
     symbol, token_class = model.symbol, model.token_class
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,7 +124,7 @@ def score_documents(docs: DataFrame, learn_from: str, tokenizer_path: str | None
     rows = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.expr(learn_from).alias("learnt")
     )
-    train = rows.where("learnt").select("text")
+    train = rows.where("learnt").select("doc_id", "text")
     words = materialize(count_words(train))
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = AttentionModel(_subword_counts(words, definition, encoder(definition.value).vocab_size))

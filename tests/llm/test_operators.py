@@ -283,6 +283,16 @@ def test_word_scores_equal_the_counts(spark):
         assert r.base_score == pytest.approx(expected) and r.score < 0
 
 
+def test_training_windows_leave_out_empty_texts_and_spread_copies(spark, monkeypatch):
+    definition = spark.sparkContext.broadcast(subwords.tokenizer_json())
+    model = attention.AttentionModel(np.ones(subwords.encoder(definition.value).vocab_size))
+    rows = [(i, b"one two" if i < 400 else None if i % 2 else b" \n") for i in range(1000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text binary")
+    assert len(scoring._training_windows(texts, definition, model)[0]) == 400
+    monkeypatch.setattr(scoring, "TRAIN_WINDOWS", 100 * scoring.WINDOWS_PER_DOCUMENT)
+    assert 50 < len(scoring._training_windows(texts, definition, model)[0]) < 150
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     middle = rng.standard_normal((40, 16))
