@@ -7,6 +7,9 @@ The most frequent tokens have classes of their own, the others share a few.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import repeat
+
 import numpy as np
 
 WIDTH = 16
@@ -21,6 +24,8 @@ STRIDE = 16
 TRAIN_STEPS = 400
 BATCH = 256
 LEARNING_RATE = 0.01
+# For a model that is trained further.
+LATE_RATE = 0.001
 
 
 def windows_of(symbols: np.ndarray) -> np.ndarray:
@@ -90,16 +95,26 @@ class AttentionModel:
         A class of -1 marks a place after the end of a text.
         """
         rng = np.random.default_rng(seed)
+        picks = (rng.integers(0, len(windows), BATCH) for _ in range(steps if len(windows) else 0))
+        rates = (LEARNING_RATE * (1 - step / (steps + 1)) for step in range(1, steps + 1))
+        self._descend(((windows[pick], classes[pick]) for pick in picks), rates)
+
+    def train_further(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
+        """Take one small step for each batch of windows and classes; returns the number of windows."""
+        return self._descend(batches, repeat(LATE_RATE))
+
+    def _descend(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> int:
         first = {name: np.zeros_like(w) for name, w in self.weights.items()}
         second = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        for step in range(1, steps + 1 if len(windows) else 1):
-            pick = rng.integers(0, len(windows), BATCH)
-            for name, slope in self._slopes(windows[pick], classes[pick]).items():
+        seen = 0
+        for step, ((windows, classes), size) in enumerate(zip(batches, rates), 1):
+            seen += len(windows)
+            for name, slope in self._slopes(windows, classes).items():
                 first[name] = 0.9 * first[name] + 0.1 * slope
                 second[name] = 0.99 * second[name] + 0.01 * slope**2
-                size = LEARNING_RATE * (1 - step / (steps + 1))
                 scaled = (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
                 self.weights[name] = (self.weights[name] - size * scaled).astype(np.float32)
+        return seen
 
     def _slopes(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.attention import STRIDE, WINDOW, AttentionModel, windows_of
+from tagflow.llm.attention import BATCH, STRIDE, WINDOW, AttentionModel, windows_of
 from tagflow.llm.subwords import encoder, tokenizer_json
 from tagflow.sources.workspace import materialize
 
@@ -28,9 +29,11 @@ END_ID = 0
 FREQUENT_WORDS = 100_000
 # Distinct words that a task counts before it hands them on.
 COUNTED_TOGETHER = 500_000
-# Windows of text that the attention model is fitted to, at most about.
+# Windows of text that the attention model is first fitted to, at most about.
 TRAIN_WINDOWS = 60_000
 WINDOWS_PER_DOCUMENT = 20
+# Windows that are mixed before a task learns from them, apart from a longer text.
+MIXED_TOGETHER = 16_384
 # Words scored together, apart from a longer text.
 SCORED_TOGETHER = 300_000
 
@@ -84,6 +87,65 @@ def _subword_counts(words: DataFrame, definition, size: int) -> np.ndarray:
     return counts
 
 
+def _windows_and_goals(text: bytes, subwords, symbol: np.ndarray, token_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of a text and the classes of the tokens that each scores."""
+    (ids,) = _ids(subwords, [words_of(text)])
+    windows = windows_of(symbol[ids])
+    goals = np.full(len(windows) * STRIDE, -1, dtype=np.int32)
+    goals[: len(ids)] = token_class[ids]
+    return windows, goals.reshape(-1, STRIDE)
+
+
+def _train_on_all(texts: DataFrame, definition, model: AttentionModel) -> int:
+    """Train the fitted model further on every window of the texts; returns their number.
+
+    Each task trains a copy on its own texts.  The mean of the copies, weighted by their
+    windows, becomes the model, so only weights travel, whatever the size of the corpus.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def mixed(batches: Iterator[pd.DataFrame], own: AttentionModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        subwords, rng = encoder(definition.value), np.random.default_rng(7)
+
+        def dealt(some: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            windows, goals = (np.concatenate(part) for part in zip(*some))
+            order = rng.permutation(len(windows))
+            for at in range(0, len(order), BATCH):
+                yield windows[order[at : at + BATCH]], goals[order[at : at + BATCH]]
+
+        some, size = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                if words_of(text):
+                    some.append(_windows_and_goals(text, subwords, own.symbol, own.token_class))
+                    size += len(some[-1][0])
+                if size >= MIXED_TOGETHER:
+                    yield from dealt(some)
+                    some, size = [], 0
+        if some:
+            yield from dealt(some)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = copy(shared.value)
+        own.weights = dict(own.weights)
+        n = own.train_further(mixed(batches, own))
+        if n:
+            flat = np.concatenate([w.ravel() for w in own.weights.values()])
+            yield pd.DataFrame({"n": [n], "weights": [flat.tobytes()]})
+
+    def weighted(row) -> np.ndarray:
+        return row.n * np.append(np.frombuffer(row.weights, dtype=np.float32).astype(np.float64), 1.0)
+
+    zero = np.zeros(sum(w.size for w in model.weights.values()) + 1)
+    learnt = texts.select("text").mapInPandas(learn, "n long, weights binary").rdd.map(weighted)
+    *total, n = learnt.treeAggregate(zero, np.add, np.add)
+    if n:
+        ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+        parts = np.split(np.array(total) / n, ends)
+        model.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(model.weights.items(), parts)}
+    return int(n)
+
+
 def _training_windows(texts: DataFrame, definition, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:
     """A bounded sample of windows, spread evenly over the rows of ``doc_id, text`` that hold words."""
     texts = texts.where(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"))
@@ -98,12 +160,9 @@ def _training_windows(texts: DataFrame, definition, model: AttentionModel) -> tu
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                (ids,) = _ids(subwords, [words_of(text)])
-                windows = windows_of(symbol[ids])
-                goals = np.full(len(windows) * STRIDE, -1, dtype=np.int32)
-                goals[: len(ids)] = token_class[ids]
-                pick = np.random.default_rng(len(ids)).permutation(len(windows))[:WINDOWS_PER_DOCUMENT]
-                rows += [(windows[k].astype("<i4").tobytes(), goals[k * STRIDE :][:STRIDE].tobytes()) for k in pick]
+                windows, goals = _windows_and_goals(text, subwords, symbol, token_class)
+                pick = np.random.default_rng((goals >= 0).sum()).permutation(len(windows))[:WINDOWS_PER_DOCUMENT]
+                rows += [(windows[k].astype("<i4").tobytes(), goals[k].tobytes()) for k in pick]
             yield pd.DataFrame(rows, columns=["window", "goal"])
 
     found = some.mapInPandas(sample, "window binary, goal binary").toPandas().sort_values(["window", "goal"])
@@ -129,6 +188,7 @@ def score_documents(docs: DataFrame, learn_from: str, tokenizer_path: str | None
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = AttentionModel(_subword_counts(words, definition, encoder(definition.value).vocab_size))
     model.train(*_training_windows(train, definition, model))
+    _train_on_all(train, definition, model)
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist())))
     shared = spark.sparkContext.broadcast(model)

@@ -293,6 +293,18 @@ def test_training_windows_leave_out_empty_texts_and_spread_copies(spark, monkeyp
     assert 50 < len(scoring._training_windows(texts, definition, model)[0]) < 150
 
 
+def test_context_model_learns_from_every_text(spark):
+    definition = spark.sparkContext.broadcast(subwords.tokenizer_json())
+    own = subwords.encoder(definition.value)
+    text = " ".join(["red", "green", "blue"] * 200).encode()
+    (ids,) = scoring._ids(own, [scoring.words_of(text)])
+    model = attention.AttentionModel(np.bincount(ids, minlength=own.vocab_size).astype(float))
+    before = model.score([ids])[0]
+    texts = spark.createDataFrame([(i, text) for i in range(600)] + [(600, None)], "doc_id long, text binary")
+    assert scoring._train_on_all(texts, definition, model) == 600 * len(attention.windows_of(ids))
+    assert model.score([ids])[0] > before + 1
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     middle = rng.standard_normal((40, 16))
