@@ -86,12 +86,12 @@ class ContextTrees:
 
 
 def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
-    """Context trees from the rows of ``text, lang`` where neither is null.
+    """Context trees from the rows of ``doc_id, text, lang`` with a text and a language.
 
     At most about ``sample_per_language`` documents of each language are read, chosen by a
-    hash of their text.  Returns nothing if there is no such row.
+    hash of id and text, so that copies are sampled like other rows.  Returns nothing if there is no such row.
     """
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -99,7 +99,7 @@ def learn(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     share = F.create_map(
         *[F.lit(x) for lang, n in sizes.items() for x in (lang, -(-sample_per_language * scale // n))]
     )
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")])
+    sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)) < share[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

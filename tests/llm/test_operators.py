@@ -120,6 +120,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_copies_are_sampled_like_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(language, "ContextTrees", lambda languages, counts: counts)
+    docs = spark.createDataFrame([(i, "a", "aa") for i in range(1000)], "doc_id long, text string, lang string")
+    assert 50 < language.learn(docs, 100)["n"].sum() < 150
+
+
 def test_code_length_is_the_sum_over_contexts():
     counts = pd.DataFrame(
         {"lang": "x", "triple": [(10 << 16) | (10 << 8) | 97, (10 << 16) | (97 << 8) | 98], "n": [3, 1]}
