@@ -7,7 +7,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import language, line_chunks, mixing, neighbours, packing, repeats, repetition, scoring, simhash, token_store
+from tagflow.llm import (
+    infill,
+    language,
+    line_chunks,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    repetition,
+    scoring,
+    simhash,
+    token_store,
+    whitening,
+    word_windows,
+)
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import checkpoint_root
 
@@ -92,3 +106,44 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every embedding, at a cosine of 0.98 or more."""
     return neighbours.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle order, with checksums of it and of the text restored from it."""
+    moved = infill.rearrange(table(spark, data_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return moved.select(
+        "doc_id",
+        "infill.n",
+        "infill.form",
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    vectors = whitening.usable(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    fitted = whitening.fit(vectors, components=32)
+    whitened = whitening.whiten(vectors, fitted)
+    shares = [float(v / fitted.total_variance) for v in fitted.variances]
+    error = whitening.identity_error(whitened, len(shares))
+    return whitened.select("vec_id", "whitening.deviation", F.posexplode("whitening.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one holds."""
+    left = word_windows.remove_repeated_windows(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select(
+        "doc_id", "windows.n_words", "windows.n_removed", F.sha2("windows.kept", 256).alias("kept_sha256")
+    )
