@@ -10,6 +10,7 @@ partition becomes sequences whose lengths are powers of two.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from statistics import NormalDist
 
 import numpy as np
@@ -27,6 +28,8 @@ END_ID = 1
 HASHED = 512
 DIMENSIONS = 3
 CURVE_BITS = 16
+# Documents whose subword counts are held together.
+COUNTED_TOGETHER = 1_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -86,11 +89,14 @@ def tokenized(docs: DataFrame, tokenizer_path: str | None = None, end_id: int =
         subwords = encoder(definition.value)
         narrow = id_type(subwords.vocab_size)
         for batch in batches:
-            ids, counts = [], np.zeros((len(batch), HASHED))
-            for row, own in enumerate(subwords.encode_all(batch["text"])):
-                counts[row] = np.bincount(own % HASHED, minlength=HASHED)
-                ids.append(np.append(own, end_id).astype(narrow).tobytes())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "curve": curve_keys(counts), "wide": narrow == "<u4"})
+            coded = subwords.encode_all(batch["text"])
+            for at in range(0, len(batch), COUNTED_TOGETHER):
+                doc_ids = batch["doc_id"].iloc[at : at + COUNTED_TOGETHER]
+                ids, counts = [], np.zeros((len(doc_ids), HASHED))
+                for row, own in enumerate(islice(coded, len(doc_ids))):
+                    counts[row] = np.bincount(own % HASHED, minlength=HASHED)
+                    ids.append(np.append(own, end_id).astype(narrow).tobytes())
+                yield pd.DataFrame({"doc_id": doc_ids, "ids": ids, "curve": curve_keys(counts), "wide": narrow == "<u4"})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         encode, "doc_id long, ids binary, curve long, wide boolean"

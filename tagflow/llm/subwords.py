@@ -24,7 +24,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Parts remembered per Python worker in each of its memories, and as many older ones.  This
 # bounds the worker's memory and changes no result.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 300_000
 # Characters of text that are split into parts together, apart from a longer text.
 SPLIT_TOGETHER = 8_000_000
 
@@ -128,18 +128,16 @@ class SubwordEncoder:
         coded = split.values.filter(pa.array(follows)).dictionary_encode()
         known = [self._known[part] for part in coded.dictionary.to_pylist()]
         firsts = [whole[i] if i in whole else self._plain(t.partition(" ")[0]) for i, t in enumerate(texts)]
-        code = np.empty(len(follows), dtype=np.int64)
+        code = np.empty(len(follows), dtype=np.int32)
         code[follows] = coded.indices.to_numpy()
         code[~follows] = len(known) + np.arange(len(texts))
 
-        # Every part's ids lie in one pool; copy them out in the order of the texts.
-        pool = np.frombuffer(b"".join(known + firsts), dtype="<u4")
-        sizes = np.array([len(ids) // 4 for ids in known + firsts], dtype=np.int64)
-        begins = np.cumsum(sizes) - sizes
-        taken = sizes[code]
-        ends = np.cumsum(taken)
-        ids = pool[np.repeat(begins[code] - (ends - taken), taken) + np.arange(ends[-1])]
-        return np.split(ids, ends[offsets[1:-1] - 1])
+        # Arrow copies the parts' ids in the order of the texts, which leaves them side by side.
+        joined = pa.array(known + firsts, pa.large_binary()).take(pa.array(code))
+        _, ends, data = joined.buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[offsets] // 4
+        ids = np.frombuffer(data or b"", dtype="<u4")
+        return [ids[start:stop] for start, stop in zip(ends[:-1], ends[1:], strict=True)]
 
     def encode_words(self, words: list[str]) -> bytes:
         """The ids of each word with a space before it, joined."""

@@ -28,7 +28,7 @@ GROUP = 4
 PACKED_TOGETHER = 64
 # Bytes of a text split into words together, and of packed strings remembered in a task.
 SLICE = 1 << 20
-REMEMBERED = 1 << 25
+REMEMBERED = 1 << 23
 
 LAST_ID = (1 << 63) - 1
 _SPACE = b" \t\n\v\f\r"
