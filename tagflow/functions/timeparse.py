@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export times are month-first with a two-digit year, with or without seconds:
-# M/d/yy H:mm or M/d/yy H:mm:ss (month, day and hour with one or two digits).
-EXPORT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})(?::([0-5]\d))?$"
+# M/d/yy H:mm or M/d/yy H:mm:ss (month, day and hour with one or two digits).  ``\z`` is the very
+# end, where ``$`` would accept a line break behind it.
+EXPORT_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})(?::([0-5]\d))?\z"
 
 # Forecast request dates are day-first: d/M/yy.
-REQUEST_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+REQUEST_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 
 # Two-digit years from this value up are read as 19yy, those below as 20yy.
 CENTURY_PIVOT = 69

@@ -179,13 +179,12 @@ def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = converted.unionByName(sold, allowMissingColumns=True).join(models.select("model_id", "kind"), "kind")
     rows = actual.select(
         "model_id",
-        F.lit(None).cast("long").alias("request_id"),
         F.make_date("year", "month", "day_of_month").alias("day"),
         "zone",
         "product_group",
         "label",
     )
-    scored = score_rows(rows, models, terms, carry=("label",))
+    scored = score_rows(rows, models, terms)
     usable = F.col("prediction").isNotNull() & ~((F.col("unseen") == "error") & (F.col("n_unseen") > 0))
     p, a = F.when(usable, F.col("prediction")), F.col("label")
     log_error = F.when(p > -1, F.pow(F.log1p(p) - F.log1p(a), F.lit(2.0)))

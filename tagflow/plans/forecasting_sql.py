@@ -95,3 +95,11 @@ FROM t WHERE request_id NOT IN (SELECT request_id FROM bad)
 
 SAVED_MODEL_RANGE_FORECAST_SQL = _scored("range")
 SAVED_MODEL_DAY_FORECAST_SQL = _scored("day")
+
+# The texts list each request's forecasts by group, zone and day.
+FORECAST_TEXT_EXPORT_SQL = f"""
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY product_group NULLS FIRST, zone NULLS FIRST, day) AS seq,
+       year, month, week_of_month, day_of_month, day_of_week, zone, product_group, prediction
+FROM (({_scored("range")}) UNION ALL ({_scored("day")}))
+"""

@@ -13,7 +13,7 @@ from tagflow.operators.linear import LinearModel
 from tagflow.plans import exports, snapshots
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA
 from tagflow.sources.model_store import load_model, save_model
-from tagflow.sources.workspace import materialize, work_dir
+from tagflow.sources.workspace import finish_run, last_run, materialize, new_run
 
 # Training settings of the two models.
 CONVERSION_SETTINGS = {"iterations": 100, "step": 0.25, "intercept": False}
@@ -100,39 +100,50 @@ def sales_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights(spark, trained.model)
 
 
+def publish_model(spark: SparkSession, data_dir: str, job: str, model: LinearModel, error: DataFrame | None = None) -> str:
+    """Save a model, with its training error if given, as the job's newest version; return its folder.
+
+    The version counts once all of it is written; until then the one before stays the newest.
+    """
+    run = new_run(spark, job, data_dir)
+    save_model(spark, model, f"{run}/model")
+    if error is not None:
+        error.coalesce(1).write.parquet(f"{run}/model/training_error")
+    finish_run(spark, run)
+    return f"{run}/model"
+
+
 def conversion_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the conversion training job saves its model for a given input folder."""
-    return f"{work_dir(spark, 'conversion_model', data_dir)}/model"
+    """The newest conversion model that the training job saved for an input folder."""
+    return f"{last_run(spark, 'conversion_model', data_dir)}/model"
+
+
+def zone_sales_model_path(spark: SparkSession, data_dir: str) -> str:
+    """The newest zone sales model that the training job saved for an input folder."""
+    return f"{last_run(spark, 'zone_sales_model', data_dir)}/model"
 
 
 def conversion_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: features from the extraction job, fit, save, reload, weights."""
     features = exports.conversion_feature_extraction(spark, data_dir)
     trained = train_conversion(features, settled=True)
-    path = conversion_model_path(spark, data_dir)
-    save_model(spark, trained.model, path)
-    return _weights(spark, load_model(spark, path))
+    return _weights(spark, load_model(spark, publish_model(spark, data_dir, "conversion_model", trained.model)))
 
 
 def zone_sales_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone sales training job: clean, fit with intercept on z-scores, save, report training error."""
     from tagflow.plans import evaluation
 
-    trained, stats = sales_model(spark, data_dir)
-    path = f"{work_dir(spark, 'zone_sales_model', data_dir)}/model"
-    save_model(spark, trained.model, path)
-    scored = evaluation.score_sales_rows(trained)
-    evaluation.training_error_of(scored).coalesce(1).write.mode("overwrite").parquet(f"{path}/training_error")
-    return _weights(spark, load_model(spark, path))
+    trained, _ = sales_model(spark, data_dir)
+    error = evaluation.training_error_of(evaluation.score_sales_rows(trained))
+    return _weights(spark, load_model(spark, publish_model(spark, data_dir, "zone_sales_model", trained.model, error)))
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save, load in a fresh step, and score every feature row with the loaded model."""
     features = settle(exports.conversion_features(spark, data_dir))
     trained = train_conversion(features, settled=True)
-    path = f"{work_dir(spark, 'conversion_model_roundtrip', data_dir)}/model"
-    save_model(spark, trained.model, path)
-    loaded = load_model(spark, path)
+    loaded = load_model(spark, publish_model(spark, data_dir, "conversion_model_roundtrip", trained.model))
     rows = encoding.one_hot(features, loaded.vocab)
     return rows.select(*CONVERSION_FEATURE_SCHEMA.names, loaded.score("active").alias("prediction"))
 

@@ -17,12 +17,12 @@ SETTINGS_SCHEMA = (
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Write ``{path}/terms`` (sorted vocabulary with weights) and ``{path}/settings``."""
+    """Write ``{path}/terms`` (sorted vocabulary with weights) and ``{path}/settings``, both new."""
     terms = [
         (f, v, idx, pos, float(model.weights[pos]))
         for f, v, idx, pos in sorted(model.vocab.entries, key=lambda e: e[3])
     ]
-    spark.createDataFrame(terms, TERMS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/terms")
+    spark.createDataFrame(terms, TERMS_SCHEMA).coalesce(1).write.parquet(f"{path}/terms")
     settings = [
         (
             json.dumps(model.vocab.fields),
@@ -34,7 +34,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
             json.dumps(model.settings),
         )
     ]
-    spark.createDataFrame(settings, SETTINGS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/settings")
+    spark.createDataFrame(settings, SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{path}/settings")
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:

@@ -28,6 +28,8 @@ def one(spark, expr, value, schema="v string"):
         ("8/5/15 24:00", None),
         ("8/5/15 9:3", None),
         ("8/5/15 9:30 ", None),
+        ("8/5/15 9:30\n", None),
+        ("8/5/15 9:30\r", None),
         (None, None),
     ],
 )
@@ -44,6 +46,7 @@ def test_export_time(spark, text, expected):
         ("19/01/24", dt.date(2024, 1, 19)),
         ("01/01/99", dt.date(1999, 1, 1)),
         ("1/13/24", None),
+        ("03/02/16\n", None),
         ("junk", None),
     ],
 )

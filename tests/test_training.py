@@ -148,10 +148,8 @@ def test_prepared_rows_are_below_cut_and_standardized(spark, odd_dir):
 
 
 def test_sales_training_job_saves_settings_and_training_error(spark, small_dir):
-    from tagflow.sources.workspace import work_dir
-
     weights = training.zone_sales_model_training(spark, small_dir)
-    path = f"{work_dir(spark, 'zone_sales_model', small_dir)}/model"
+    path = training.zone_sales_model_path(spark, small_dir)
     model = load_model(spark, path)
     stats = snapshots.label_stats(spark, small_dir).first()
     assert model.label_transform == "zscore" and model.has_intercept
