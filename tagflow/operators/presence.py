@@ -17,23 +17,34 @@ from pyspark.sql import functions as F
 KEYS = ["day", "zone", "product_group"]
 
 
-def _daily_events(lifecycles: DataFrame) -> DataFrame:
+EVENT_SCHEMA = "zone string, product_group string, day date, delta long, sold long"
+
+
+def tag_events(lifecycles: DataFrame) -> DataFrame:
+    """Changes in stock (``delta``) and sales of every tag, in ``EVENT_SCHEMA``; they may be summed."""
     first_day = F.to_date("first_ts")
     last_day = F.to_date("last_ts")
-    events = lifecycles.select(
+    none = F.lit(0).cast("long")
+    return lifecycles.select(
         "zone",
         "product_group",
         F.explode(
             F.array(
-                F.struct(first_day.alias("day"), F.lit(1).alias("delta"), F.lit(0).alias("sold")),
-                F.struct(F.date_add(last_day, 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("sold")),
-                F.struct(last_day.alias("day"), F.lit(0).alias("delta"), F.col("sold").alias("sold")),
+                F.struct(first_day.alias("day"), F.lit(1).cast("long").alias("delta"), none.alias("sold")),
+                F.struct(F.date_add(last_day, 1).alias("day"), F.lit(-1).cast("long").alias("delta"), none.alias("sold")),
+                F.struct(last_day.alias("day"), none.alias("delta"), F.col("sold").cast("long").alias("sold")),
             )
         ).alias("e"),
     ).select("zone", "product_group", "e.day", "e.delta", "e.sold")
-    daily = events.groupBy("zone", "product_group", "day").agg(
-        F.sum("delta").alias("delta"), F.sum("sold").alias("n_sold")
-    )
+
+
+def sum_events(events: DataFrame) -> DataFrame:
+    """One row per zone, group and day."""
+    return events.groupBy("zone", "product_group", "day").agg(F.sum("delta").alias("delta"), F.sum("sold").alias("sold"))
+
+
+def _running(daily: DataFrame) -> DataFrame:
+    """Tags present from each event day on, until ``next_day``, and those sold on it."""
     by_day = Window.partitionBy("zone", "product_group").orderBy("day")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
@@ -41,11 +52,15 @@ def _daily_events(lifecycles: DataFrame) -> DataFrame:
         "zone",
         "product_group",
         F.sum("delta").over(running).alias("n_present"),
-        F.col("n_sold").cast("long").alias("n_sold"),
+        F.col("sold").alias("n_sold"),
         F.lead("day").over(by_day).alias("next_day"),
     )
 
 
+def _daily_events(lifecycles: DataFrame) -> DataFrame:
+    return _running(sum_events(tag_events(lifecycles)))
+
+
 def _expanded(lifecycles: DataFrame) -> DataFrame:
     """Every (day, zone, group) with stock: n_present, and n_sold on that day."""
     events = _daily_events(lifecycles).where(F.col("n_present") > 0)
@@ -79,21 +94,20 @@ def daily_sold(lifecycles: DataFrame) -> DataFrame:
     )
 
 
+def _with_rate(rows: DataFrame) -> DataFrame:
+    rate = F.col("n_sold").cast("double") / F.col("n_present").cast("double")
+    return rows.select(*KEYS, "n_sold", "n_present", rate.alias("conversion_rate"))
+
+
+def rate_of_events(daily: DataFrame) -> DataFrame:
+    """Conversion rate of every day with a sale, from summed events."""
+    return _with_rate(_running(daily).where(F.col("n_sold") > 0))
+
+
 def conversion_rate(lifecycles: DataFrame, include_zero: bool = False) -> DataFrame:
     """Tags sold that day over tags present, per day, zone and group.
 
     By default only days with at least one sale appear (rates in (0, 1]);
     ``include_zero`` gives every day with stock (rates in [0, 1]).
     """
-    if include_zero:
-        rows = _expanded(lifecycles)
-    else:
-        rows = _daily_events(lifecycles).where(F.col("n_sold") > 0).select(
-            *KEYS, F.col("n_sold"), F.col("n_present").cast("long").alias("n_present")
-        )
-    return rows.select(
-        *KEYS,
-        "n_sold",
-        "n_present",
-        (F.col("n_sold").cast("double") / F.col("n_present").cast("double")).alias("conversion_rate"),
-    )
+    return _with_rate(_expanded(lifecycles)) if include_zero else rate_of_events(sum_events(tag_events(lifecycles)))

@@ -212,14 +212,14 @@ def export_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_incremental_lifecycle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export files one by one into a lifecycle table keyed by serial; return it.
+    """Merge the export files, eight at a time, into a lifecycle table keyed by serial; return it.
 
     Files already merged by an earlier run are skipped, so re-running resumes.
     """
     from tagflow.streaming.lifecycle_merge import merge_export_files
 
     root = work_dir(spark, "lifecycle_merge", data_dir)
-    return merge_export_files(spark, lines(spark, data_dir), root).lifecycles()
+    return merge_export_files(spark, lines(spark, data_dir), root, files_per_batch=8).lifecycles()
 
 
 def days_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:

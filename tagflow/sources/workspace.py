@@ -124,13 +124,32 @@ def materialize(df):
     the plan twice: once for its count and again to write the files.)  The table stays
     until this process ends, because frames returned to the caller may still read it.
     """
+    return _write_scratch(df)[0]
+
+
+@contextlib.contextmanager
+def held(df):
+    """Like ``materialize``, for a ``with`` block: the table is removed at the block's end.
+
+    For tables that no frame outside the block reads, such as those of one batch of a stream.
+    """
+    table, path = _write_scratch(df)
+    try:
+        yield table
+    finally:
+        p, fs = _fs(df.sparkSession, path)
+        fs.delete(p, True)
+        _scratch.remove(path)
+
+
+def _write_scratch(df):
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tagflow/materialized/{uuid.uuid4().hex}"
     if not _scratch:
         atexit.register(_remove_scratch)
     _scratch.append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def _remove_scratch() -> None:

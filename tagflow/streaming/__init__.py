@@ -1,8 +1,7 @@
 """Incremental and streaming versions of the jobs.
 
-Per-tag summaries are associative (a min and a max of an ordering key plus counts), so
-new sightings are merged into a stored summary table batch by batch.  Each state is a
-versioned table under the checkpoint folder; a version counts only once its write has
-committed, and version ``k + 1`` is always computed from version ``k``, so replaying a
-batch after a failure rewrites the same version instead of merging twice.
+Per-tag summaries are associative (a min and a max of an ordering key plus counts), and so
+are daily counts.  Each batch is stored by itself and merged on reading (``merged_table``); a
+version counts only once its write has committed, so replaying a batch after a failure writes
+the same version again instead of merging twice.
 """

@@ -1,9 +1,9 @@
 """File-stream version of the CSV job: export files arrive over time.
 
 Each micro-batch is one or more whole export files.  Its lines are classified (invalid
-ones go to a quarantine table for that batch), its reads are merged into the versioned
-lifecycle table, and the conversion feature table is rebuilt from the merged
-lifecycles, because a late file may extend lifecycles and change earlier days.
+ones go to a quarantine table for that batch) and its reads are merged into the lifecycle
+table.  A late file may extend lifecycles and change earlier days, so the table also keeps
+the daily events behind the conversion features, moved by the batch's own tags.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators import presence, sales
+from tagflow.operators import sales
 from tagflow.sources import exports as ex
-from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
-from tagflow.sources.workspace import committed
 from tagflow.streaming.lifecycle_merge import LifecycleTable
 
 EXPORT_LINE_SCHEMA = "line_no bigint, line string, export_file string"
@@ -25,7 +23,7 @@ def start_export_stream(
 ):
     """Start the stream over Parquet export files under ``source`` (partitioned by ``export_file``).
 
-    State, quarantine, features and the stream checkpoint live under ``root``.  With
+    State, quarantine and the stream checkpoint live under ``root``.  With
     ``available_now`` the query processes what is there and stops.
     """
     store = LifecycleTable(spark, f"{root}/lifecycles")
@@ -39,8 +37,6 @@ def start_export_stream(
         reads = classified.where(F.col("outcome") == "read").select(*ex.READ_COLUMNS)
         files = [r["export_file"] for r in lines.select("export_file").distinct().collect()]
         store.merge(reads, files, base=batch_id, target=batch_id + 1)
-        rates = presence.conversion_rate(store.lifecycles(batch_id + 1))
-        write_features(sales.conversion_features(rates), f"{root}/features/v{batch_id + 1}")
 
     stream = (
         spark.readStream.schema(EXPORT_LINE_SCHEMA)
@@ -53,16 +49,8 @@ def start_export_stream(
 
 
 def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """The conversion features after the last batch that finished writing them.
-
-    A batch that stopped between its lifecycles and its features is run again by the stream.
-    """
-    v = LifecycleTable(spark, f"{root}/lifecycles").latest()
-    while v > 0 and not committed(spark, f"{root}/features/v{v}"):
-        v -= 1
-    if v == 0:
-        return spark.createDataFrame([], CONVERSION_FEATURE_SCHEMA)
-    return read_features(spark, f"{root}/features/v{v}", CONVERSION_FEATURE_SCHEMA)
+    """The conversion features after the last batch that was merged completely."""
+    return sales.conversion_features(LifecycleTable(spark, f"{root}/lifecycles").conversion_rate())
 
 
 def run_export_stream(spark: SparkSession, source: str, root: str) -> DataFrame:

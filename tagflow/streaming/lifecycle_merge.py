@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators import lifecycle
+from tagflow.operators import lifecycle, presence
 from tagflow.sources import exports as ex
-from tagflow.streaming.state_store import VersionedTable
+from tagflow.sources.workspace import held
+from tagflow.streaming.merged_table import MergedTable
 
 # Mergeable lifecycle summary: ordering-key structs for the first and last read.
 _READ = "ts timestamp_ntz, sold int, zone string, product_group string, brand string, department string"
@@ -15,38 +16,50 @@ LIFECYCLE_STATE_SCHEMA = f"serial string, first struct<{_READ}>, last struct<{_R
 
 
 class LifecycleTable:
-    """Versioned lifecycle summaries keyed by serial, with the export files merged into each."""
+    """Lifecycle summaries keyed by serial, the export files merged into them, and daily events.
+
+    The events are the changes in stock and the sales per day, zone and group, from which the
+    conversion rate follows.  A batch moves them by its own tags alone: their earlier
+    contributions are taken back and the new ones added.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root, LIFECYCLE_STATE_SCHEMA)
+        self.table = MergedTable(spark, f"{root}/tags", LIFECYCLE_STATE_SCHEMA, lifecycle.merge_lifecycle_states)
+        self.files = MergedTable(spark, f"{root}/files", "export_file string", DataFrame.distinct)
+        self.events = MergedTable(spark, f"{root}/events", presence.EVENT_SCHEMA, presence.sum_events)
 
     def latest(self) -> int:
         return self.table.latest()
 
-    def state(self, version: int | None = None) -> DataFrame:
-        return self.table.read(self.latest() if version is None else version)
-
     def lifecycles(self, version: int | None = None) -> DataFrame:
-        return lifecycle.lifecycles_from_state(self.state(version))
+        return lifecycle.lifecycles_from_state(self.table.read(self.latest() if version is None else version))
+
+    def conversion_rate(self, version: int | None = None) -> DataFrame:
+        """Daily conversion rate over all merged reads, from the events alone."""
+        return presence.rate_of_events(self.events.read(self.latest() if version is None else version))
 
     def merged_files(self, version: int | None = None) -> set[str]:
-        v = self.latest() if version is None else version
-        if v == 0:
-            return set()
-        rows = self.table.read(v, "files").collect()
+        rows = self.files.read(self.latest() if version is None else version).collect()
         return {r["export_file"] for r in rows}
 
     def merge(self, reads: DataFrame, files: list[str], base: int, target: int) -> None:
-        """Write version ``target`` = version ``base`` + the summaries of ``reads``.
+        """Write version ``target``, the one after ``base``, with the summaries of ``reads`` merged in.
 
-        The set of merged files grows by ``files``.  Rerunning with the same arguments
-        rewrites the same version, so a replayed batch never counts twice.
+        The set of merged files grows by ``files``.  The summaries are written last and make the
+        version count, so a replayed batch never counts twice.
         """
-        merged = sorted(self.merged_files(base) | set(files))
-        self.table.write(target, self.spark.createDataFrame([(f,) for f in merged], "export_file string").coalesce(1), "files")
-        new_state = lifecycle.merge_lifecycle_states(self.state(base), lifecycle.lifecycle_state(reads))
-        self.table.write(target, new_state)
+        with held(lifecycle.lifecycle_state(reads)) as batch:
+            self._merge_summaries(batch, files, base, target)
+
+    def _merge_summaries(self, batch: DataFrame, files: list[str], base: int, target: int) -> None:
+        before = self.table.read(base, keys=batch.select("serial"))
+        after = lifecycle.merge_lifecycle_states(before, batch)
+        back = presence.tag_events(lifecycle.lifecycles_from_state(before))
+        back = back.withColumns({"delta": -F.col("delta"), "sold": -F.col("sold")})
+        self.events.write(target, back.unionByName(presence.tag_events(lifecycle.lifecycles_from_state(after))))
+        self.files.write(target, self.spark.createDataFrame([(f,) for f in files], "export_file string").coalesce(1))
+        self.table.write(target, batch)
 
 
 def merge_export_files(spark: SparkSession, lines: DataFrame, root: str, files_per_batch: int = 1) -> LifecycleTable:

@@ -3,7 +3,7 @@
 Each micro-batch of documents is scoped and flattened, then summarised per tag by a
 streaming aggregation: Spark's state store keeps every tag's merged summary (min and max
 of its ordering key), checkpointed incrementally, and in update mode hands each batch
-only the tags whose summary changed.  Those are applied to a versioned tag-state table,
+only the tags whose summary changed.  Those are merged into the tag-state table,
 and the zone-day table is maintained by deltas: the changed tags' old contributions (one
 tag, its sold flag) are subtracted from their old day and zone and the new ones added,
 and a row whose tag count drops to zero disappears.  A late document can therefore move
@@ -18,39 +18,46 @@ from pyspark.sql import functions as F
 from tagflow.functions.timeparse import utc_day
 from tagflow.operators import lifecycle
 from tagflow.sources import snapshots as sn
-from tagflow.streaming.state_store import VersionedTable
+from tagflow.sources.workspace import held
+from tagflow.streaming.merged_table import MergedTable
 
 _READ = "ts timestamp, sold int, zone string, product_group string"
 TAG_SUMMARY_SCHEMA = f"serial string, first struct<{_READ}>, last struct<{_READ}>"
 ZONE_DAY_SCHEMA = "day date, zone string, n_tags bigint, units bigint"
 
 
+def _merge_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("serial").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _sum_zones(zones: DataFrame) -> DataFrame:
+    return zones.groupBy("day", "zone").agg(F.sum("n_tags").alias("n_tags"), F.sum("units").alias("units"))
+
+
 class SnapshotState:
-    """Tag summaries (``state``) and zone-day counts (``zones``) per committed version."""
+    """Tag summaries and zone-day counts after every committed batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, f"{root}/tags", TAG_SUMMARY_SCHEMA)
+        self.tags = MergedTable(spark, f"{root}/tags", TAG_SUMMARY_SCHEMA, _merge_summaries)
+        self.zone_days = MergedTable(spark, f"{root}/zones", ZONE_DAY_SCHEMA, _sum_zones)
 
     def summaries(self, version: int) -> DataFrame:
-        return self.table.read(version)
+        return self.tags.read(version)
 
     def zones(self, version: int) -> DataFrame:
-        return self.table.read(version, "zones", ZONE_DAY_SCHEMA)
+        """Days and zones that a tag holds."""
+        return self.zone_days.read(version).where(F.col("n_tags") > 0)
 
     def latest(self) -> int:
-        return self.table.latest()
+        return self.tags.latest()
 
     def apply(self, changed: DataFrame, base: int, target: int) -> None:
-        """Write version ``target``: version ``base`` with the merged summaries in ``changed``.
+        """Write version ``target``, the one after ``base``, with the summaries in ``changed``.
 
         ``changed`` holds the complete new summary of every tag the batch touched.
         Rerunning with the same arguments rewrites the same version.
         """
-        old = self.summaries(base)
-        keys = changed.select("serial")
-        touched = old.join(keys, "serial", "left_semi")
-        kept = old.join(keys, "serial", "left_anti")
 
         def contribution(summaries: DataFrame, sign: int) -> DataFrame:
             s = lifecycle.states_from_summary(summaries)
@@ -61,16 +68,10 @@ class SnapshotState:
                 (F.col("sold") * sign).cast("long").alias("units"),
             )
 
-        delta = contribution(touched, -1).unionByName(contribution(changed, 1))
-        zones = (
-            self.zones(base)
-            .unionByName(delta)
-            .groupBy("day", "zone")
-            .agg(F.sum("n_tags").alias("n_tags"), F.sum("units").alias("units"))
-            .where(F.col("n_tags") > 0)
-        )
-        self.table.write(target, zones, "zones")
-        self.table.write(target, kept.unionByName(changed.select(*old.columns)))
+        with held(changed) as new:
+            before = self.tags.read(base, keys=new.select("serial"))
+            self.zone_days.write(target, contribution(before, -1).unionByName(contribution(new, 1)))
+            self.tags.write(target, new)
 
 
 def start_snapshot_stream(

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tagflow.plans import exports, snapshots
 from tagflow.streaming import export_stream, snapshot_stream
+from tagflow.streaming.merged_table import MergedTable, parts
 
 
 def same(a, b):
@@ -40,3 +41,47 @@ def test_snapshot_stream_equals_batch_jobs_across_restart(spark, odd_dir, scratc
     snapshot_stream.run_snapshot_stream(spark, source, root)
     assert same(snapshot_stream.current_zone_sales(spark, root), snapshots.zone_daily_sales(spark, odd_dir))
     assert same(snapshot_stream.current_tag_states(spark, root), snapshots.tag_states(spark, odd_dir))
+
+
+def test_merged_table_reads_every_version_and_writes_little(spark, scratch):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table, sums, stored = MergedTable(spark, f"{scratch}/t", "k long, n long", total), {}, []
+    assert table.latest() == 0 and table.read(0).count() == 0
+    expected = [{}]
+    for version in range(1, 12):
+        # Every batch has a key of its own and one that all share.
+        batch = spark.createDataFrame([(version, 1), (0, version), (0, 1)], "k long, n long")
+        table.write(version, batch)
+        if version == 6:
+            table.write(version, batch)  # replayed
+        sums = {**sums, version: 1, 0: sums.get(0, 0) + version + 1}
+        expected.append(sums)
+        stored.append(spark.read.parquet(f"{scratch}/t/v{version}").count())
+    assert table.latest() == 11 and parts(11) == [11, 10, 8]
+    assert [dict(table.read(v).collect()) for v in range(12)] == expected
+    assert dict(table.read(11, keys=spark.createDataFrame([(3,), (99,)], "k long")).collect()) == {3: 1}
+    # Odd versions hold their own batch alone.
+    assert stored[::2] == [2] * 6 and stored[7] == 9
+
+
+def test_a_stopped_merge_is_repeated_without_counting_twice(spark, small_dir, scratch):
+    from tagflow.sources import exports as ex
+    from tagflow.streaming.lifecycle_merge import LifecycleTable
+
+    raw = exports.lines(spark, small_dir)
+    files = sorted(r[0] for r in raw.select("export_file").distinct().collect())
+    half = len(files) // 2
+    store = LifecycleTable(spark, f"{scratch}/m")
+    for version, batch in enumerate((files[:half], files[half:])):
+        reads = ex.export_reads(raw.where(F.col("export_file").isin(batch)))
+        # A stop after the events leaves them without their summaries; the batch runs again.
+        write, store.table.write = store.table.write, lambda *_: None
+        store.merge(reads, batch, version, version + 1)
+        store.table.write = write
+        assert store.latest() == version
+        store.merge(reads, batch, version, version + 1)
+    assert same(store.lifecycles(), exports.tag_lifecycles(spark, small_dir))
+    assert same(store.conversion_rate(), exports.conversion_rate(spark, small_dir))
+    assert store.merged_files() == set(files)
