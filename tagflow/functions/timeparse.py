@@ -75,6 +75,12 @@ def wall_seconds(ts: Column | str) -> Column:
     return F.unix_date(F.to_date(ts)).cast("long") * 86400 + in_day
 
 
+def utc_wall_time(ts: Column | str) -> Column:
+    """An instant as its UTC wall-clock time without a zone, whatever the session time zone."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20, 0)") / 1_000_000).cast("decimal(18, 6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def sold_flag(status: Column | str) -> Column:
     """1 when the status is exactly ``Sold`` (case and spaces matter), else 0, null included."""
     return F.when(_col(status) == F.lit("Sold"), F.lit(1)).otherwise(F.lit(0))

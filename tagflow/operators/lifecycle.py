@@ -83,8 +83,11 @@ def state_summary(reads: DataFrame, with_price: bool = False, with_count: bool =
     return reads.groupBy("serial").agg(*aggs)
 
 
-def states_from_summary(summary: DataFrame, with_price: bool = False) -> DataFrame:
-    """Expand a snapshot summary into ``serial, last_ts, zone, product_group, sold``."""
+def states_from_summary(summary: DataFrame, with_price: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Expand a snapshot summary into ``serial, last_ts, zone, product_group, sold``.
+
+    ``keep`` names further columns of the summary to carry along.
+    """
     cols = [
         "serial",
         F.col("last.ts").alias("last_ts"),
@@ -94,7 +97,7 @@ def states_from_summary(summary: DataFrame, with_price: bool = False) -> DataFra
     ]
     if with_price:
         cols.append(F.col("last.price").alias("price"))
-    return summary.select(*cols)
+    return summary.select(*cols, *keep)
 
 
 def tag_states(reads: DataFrame, with_price: bool = False) -> DataFrame:
@@ -102,6 +105,25 @@ def tag_states(reads: DataFrame, with_price: bool = False) -> DataFrame:
     return states_from_summary(state_summary(reads, with_price), with_price)
 
 
+def unite_reads(*sets: DataFrame) -> DataFrame:
+    """Sightings of several sources as one set of ``serial, ts, sold, zone, product_group``.
+
+    Repeats are kept; sightings without a serial belong to no tag and go.  All sets give their
+    times in the same way, with or without a time zone.
+    """
+    columns = ["serial", *STATE_ORDER]
+    united = sets[0].select(*columns)
+    for other in sets[1:]:
+        united = united.unionByName(other.select(*columns))
+    return united.where(F.col("serial").isNotNull())
+
+
+def united_lifecycles(reads: DataFrame) -> DataFrame:
+    """One lifecycle per tag of united reads: first and last time, first zone, last group and sold flag."""
+    states = state_summary(reads)
+    return states_from_summary(states.withColumn("first_ts", F.col("first.ts")), keep=("first_ts",))
+
+
 def sold_tag_groups(lifecycles: DataFrame) -> DataFrame:
     """Sold tags with the day, zone and group their sale is counted under."""
     return lifecycles.where(F.col("sold") == 1).select(

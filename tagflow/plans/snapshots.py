@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.functions.timeparse import wall_seconds
-from tagflow.operators import approx, cleaning, lifecycle, quality, sales
+from tagflow.functions.timeparse import utc_wall_time, wall_seconds
+from tagflow.operators import approx, cleaning, lifecycle, presence, quality, sales
 from tagflow.operators.counts import stage_counts
 from tagflow.plans import exports
+from tagflow.sources import snapshot_table
 from tagflow.sources import snapshots as sn
-from tagflow.sources.files import SALES_FEATURE_SCHEMA, export_text, read_features, write_features
+from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, SALES_FEATURE_SCHEMA, export_text, read_features, write_features
 from tagflow.sources.workspace import finish_run, last_run, new_run
 
 
@@ -107,6 +108,37 @@ def monthly_sales_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_features(spark, paths, SALES_FEATURE_SCHEMA)
 
 
+def snapshot_table_query(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = sn.QUARTER_START,
+    end: str = sn.QUARTER_END,
+    scope: int | None = sn.MAIN_SCOPE,
+    condition: str | None = "value.status.value = 'Sold'",
+) -> DataFrame:
+    """Store all documents by day and scope, then return those of a window and scope that meet a condition."""
+    run = new_run(spark, "snapshot_table", data_dir)
+    snapshot_table.store_snapshots(documents(spark, data_dir), f"{run}/documents")
+    finish_run(spark, run)
+    return snapshot_table.document_rows(
+        snapshot_table.query_stored(spark, f"{run}/documents", start, end, scope, condition)
+    )
+
+
+def united_history_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion features over the exports and the snapshots together, written for training.
+
+    A tag found in both sources has one lifecycle.
+    """
+    documented = reads(spark, data_dir).withColumn("ts", utc_wall_time("ts"))
+    united = lifecycle.unite_reads(exports.export_reads(spark, data_dir), documented)
+    features = sales.conversion_features(presence.conversion_rate(lifecycle.united_lifecycles(united)))
+    run = new_run(spark, "united_conversion_features", data_dir)
+    write_features(features, f"{run}/features")
+    finish_run(spark, run)
+    return read_features(spark, f"{run}/features", CONVERSION_FEATURE_SCHEMA)
+
+
 def export_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per day and zone by the exports and by the snapshots, in the month both cover."""
     start, end = MONTH_STARTS[:2]

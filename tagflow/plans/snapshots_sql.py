@@ -142,3 +142,30 @@ SELECT coalesce(e.day, s.day) AS day, coalesce(e.zone, s.zone) AS zone,
        coalesce(e.units, 0) - coalesce(s.units, 0) AS difference
 FROM e FULL JOIN s ON e.day = s.day AND e.zone IS NOT DISTINCT FROM s.zone
 """
+
+SNAPSHOT_TABLE_QUERY_SQL = """
+SELECT snapshot_id, time, ingested_at, value.serialNumber AS serial, value.zone.value.name AS zone,
+       value.sGroup.value AS product_group, value.status.value AS status, value.itemcode.value AS itemcode,
+       value.brand.value AS brand, value.department.value AS department, value.price.value AS price
+FROM thing_snapshots
+WHERE time >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+      AND value.groupId = 3 AND value.status.value = 'Sold'
+"""
+
+UNITED_HISTORY_CONVERSION_SQL = f"""
+WITH reads AS (
+    SELECT serial, ts, sold, zone, product_group FROM ({EXPORT_READS})
+    UNION ALL
+    SELECT serial, timezone('UTC', ts), sold, zone, product_group FROM ({READS}) WHERE serial IS NOT NULL
+), tags AS (
+    SELECT serial, min(ts) AS first_ts, max(ts) AS last_ts, first(zone ORDER BY {_ORDER}) AS zone,
+           last(product_group ORDER BY {_ORDER}) AS product_group, last(sold ORDER BY {_ORDER}) AS sold
+    FROM reads GROUP BY serial
+), present AS (
+    SELECT CAST(d AS DATE) AS day, zone, product_group, count(*) AS n_present,
+           count(*) FILTER (sold = 1 AND CAST(d AS DATE) = CAST(last_ts AS DATE)) AS n_sold
+    FROM tags, generate_series(CAST(first_ts AS DATE), CAST(last_ts AS DATE), INTERVAL 1 DAY) g(d)
+    GROUP BY ALL
+)
+SELECT {CALENDAR}, zone, product_group, CAST(n_sold AS DOUBLE) / n_present AS label FROM present WHERE n_sold > 0
+"""

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tagflow.operators import approx, lifecycle, sales
 from tagflow.plans import snapshots, snapshots_sql
@@ -74,6 +75,8 @@ def test_scope_and_window_reach_the_scan(spark, small_dir):
         "zone_daily_revenue",
         "sales_features",
         "snapshot_sales_extraction",
+        "snapshot_table_query",
+        "united_history_conversion",
         "snapshot_sold_sales_extraction",
         "snapshot_stage_counts",
         "snapshot_late_arrivals",
@@ -93,8 +96,6 @@ def test_snapshot_jobs_match_duckdb_sql(spark, request, name, folder):
 
 
 def test_zone_group_sales_roll_up_to_zone_sales(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     by_group = snapshots.zone_group_daily_sales(spark, odd_dir).groupBy("day", "zone").agg(
         F.sum("units").cast("long").alias("units")
     )
@@ -110,8 +111,6 @@ def test_sold_extraction_records_stage_counts(spark, small_dir):
 
 
 def test_approx_distinct_is_close_and_exact_when_small(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     from tagflow.functions.timeparse import utc_day
 
     keyed = snapshots.reads(spark, odd_dir).select(utc_day("ts").alias("day"), "zone", "serial")
@@ -172,8 +171,6 @@ def test_snapshots_read_from_json_documents(spark, hand_docs, scratch):
 
 
 def test_late_documents_written_unchanged(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     from tagflow.sources.workspace import last_run
 
     on_time = snapshots.snapshot_late_arrivals(spark, odd_dir)
@@ -193,3 +190,35 @@ def test_sales_extraction_writes_a_text_copy(spark, small_dir):
     written = snapshots.snapshot_sales_extraction(spark, small_dir)
     text = read_features(spark, f"{last_run(spark, 'sales_features', small_dir)}/text", SALES_FEATURE_SCHEMA, fmt="csv")
     assert text.exceptAll(written).count() == 0 and written.exceptAll(text).count() == 0
+
+
+def test_stored_documents_fall_under_a_condition_its_opposite_or_neither(spark, odd_dir):
+    from tagflow.sources import snapshot_table as st
+    from tagflow.sources.workspace import last_run
+
+    snapshots.snapshot_table_query(spark, odd_dir)
+    path = f"{last_run(spark, 'snapshot_table', odd_dir)}/documents"
+    docs = snapshots.documents(spark, odd_dir)
+    assert spark.read.parquet(path).count() == docs.count()
+    window = ("2024-01-10T06:00:00Z", "2024-02-02T00:00:00Z")
+    condition = "value.price.value > 20 OR value.zone.value.name = 'Audio'"
+    for scope in (3, 4, None):
+        whole = st.query_stored(spark, path, *window, scope)
+        parts = [st.query_stored(spark, path, *window, scope, c) for c in (condition, f"NOT ({condition})", f"({condition}) IS NULL")]
+        ids = sorted(r[0] for part in parts for r in part.select("snapshot_id").collect())
+        same_scope = F.col("value.groupId").eqNullSafe(F.lit(scope).cast("int"))
+        expected = sorted(r[0] for r in sn.within(docs, *window).where(same_scope).select("snapshot_id").collect())
+        assert ids == expected == sorted(r[0] for r in whole.select("snapshot_id").collect())
+    # Day and scope select folders before any file is read.
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "_stored_day" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
+def test_united_reads_ignore_order_and_repeats(spark, odd_dir):
+    from tagflow.functions.timeparse import utc_wall_time
+    from tagflow.plans import exports
+
+    sets = [exports.export_reads(spark, odd_dir), snapshots.reads(spark, odd_dir).withColumn("ts", utc_wall_time("ts"))]
+    one = lifecycle.united_lifecycles(lifecycle.unite_reads(*sets))
+    other = lifecycle.united_lifecycles(lifecycle.unite_reads(sets[1], sets[0], sets[1]))
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
