@@ -7,8 +7,9 @@ calendar fields, code-point order for text, null first), and ``month`` always wi
 twelve slots.  Rows are encoded as ``active``, the array of their positions, which is
 all a one-hot linear model needs and stays small whatever the vocabulary size.
 
-The vocabulary is computed by Spark (a distinct over all fields in one scan).  Rows meet
-their positions in one join per field; Spark broadcasts a field's terms while they are small.
+The vocabulary is computed by Spark (a distinct over all fields in one scan).  The positions of
+calendar numbers are looked up in a short table indexed by the number; rows meet those of text
+fields in one join per field, and Spark broadcasts a field's terms while they are small.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ SALES_FIELDS = ["year", "month", "week_of_month", "day_of_month", "day_of_week",
 NUMERIC_FIELDS = {"year", "month", "week_of_month", "day_of_month", "day_of_week"}
 FIXED_DOMAINS = {"month": [str(m) for m in range(1, 13)]}
 
+# Numbers spread wider than this are looked up by a join like text.
+LONGEST_TABLE = 10_000
+
 # Stands between a field's name and its value in a lookup key.
 SEPARATOR = "\u0000"
 
@@ -152,11 +156,29 @@ def one_hot(df: DataFrame, vocab: Vocabulary, keep: list[str] | None = None) ->
     carried.
     """
     cols = keep if keep is not None else df.columns
-    found = df
+    found, positions = df, []
     for i, f in enumerate(vocab.fields):
-        terms = vocab.terms_of(df.sparkSession, f, f"_value{i}", f"_pos{i}")
-        found = found.join(terms, _as_text(F.col(f)).eqNullSafe(F.col(f"_value{i}")), "left")
-    return found.select(*cols, F.array(*[f"_pos{i}" for i in range(len(vocab.fields))]).alias("active"))
+        position = _number_position(df, vocab, f)
+        if position is None:
+            terms = vocab.terms_of(df.sparkSession, f, f"_value{i}", f"_pos{i}")
+            found = found.join(terms, _as_text(F.col(f)).eqNullSafe(F.col(f"_value{i}")), "left")
+            position = F.col(f"_pos{i}")
+        positions.append(position)
+    return found.select(*cols, F.array(*positions).alias("active"))
+
+
+def _number_position(df: DataFrame, vocab: Vocabulary, name: str) -> Column | None:
+    """The position of a calendar number, from a table indexed by it; nothing for other fields."""
+    if name not in NUMERIC_FIELDS or not isinstance(df.schema[name].dataType, T.IntegralType):
+        return None
+    known = {None if v is None else int(v): pos for f, v, _, pos in vocab.entries if f == name}
+    missing = F.lit(known.pop(None, None)).cast("int")
+    if not known or max(known) - min(known) > LONGEST_TABLE:
+        return None
+    low = min(known)
+    table = constant([known.get(n) for n in range(low, max(known) + 1)], "array<int>")
+    at = F.col(name) - low
+    return F.when(F.col(name).isNull(), missing).when(at >= 0, F.get(table, at.cast("int")))
 
 
 def decode_one_hot(df: DataFrame, vocab: Vocabulary, active: str = "active") -> DataFrame:

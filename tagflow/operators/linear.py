@@ -19,7 +19,8 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,87 +32,106 @@ _EXACT = "decimal(38,18)"
 
 @dataclass
 class Gram:
-    """Sufficient statistics of a one-hot design: counts of term pairs, label sums, row count."""
+    """Sufficient statistics of a one-hot design: counts of terms and of pairs, label sums, row count.
 
-    rows: np.ndarray  # the pairs of positions that occur together
-    cols: np.ndarray
-    counts: np.ndarray
-    xty: np.ndarray  # d label sums
+    ``X'X`` is symmetric, so each pair of different terms that occurs is held once, and the
+    diagonal by itself.
+    """
+
+    own: np.ndarray  # how often each term occurs
+    first: np.ndarray  # pairs of terms that occur together, the lower position first
+    second: np.ndarray
+    together: np.ndarray  # how often they do
+    xty: np.ndarray  # label sum of each term
     n: int
     sum_y: float
 
     def times(self, w: np.ndarray) -> np.ndarray:
         """``X'X w``."""
-        return np.bincount(self.rows, weights=self.counts * w[self.cols], minlength=len(w))
-
-    def diagonal(self) -> np.ndarray:
-        """How often each term occurs."""
-        own = self.rows == self.cols
-        return np.bincount(self.rows[own], weights=self.counts[own], minlength=len(self.xty))
+        d = len(w)
+        upper = np.bincount(self.first, weights=self.together * w[self.second], minlength=d)
+        return self.own * w + upper + np.bincount(self.second, weights=self.together * w[self.first], minlength=d)
 
     def with_intercept(self) -> Gram:
+        """The design with a constant last column, which occurs with every term."""
         d = len(self.xty)
-        every, last = np.arange(d), np.full(d, d)
         return Gram(
-            np.concatenate([self.rows, every, last, [d]]),
-            np.concatenate([self.cols, last, every, [d]]),
-            np.concatenate([self.counts, self.diagonal(), self.diagonal(), [self.n]]),
+            np.append(self.own, self.n),
+            np.concatenate([self.first, np.arange(d, dtype=np.int32)]),
+            np.concatenate([self.second, np.full(d, d, dtype=np.int32)]),
+            np.concatenate([self.together, self.own]),
             np.append(self.xty, self.sum_y),
             self.n,
             self.sum_y,
         )
 
+    def plus(self, other: Gram) -> Gram:
+        """The statistics of both sets of rows."""
+        d = np.int64(len(self.own))
+        pairs = np.concatenate([self.first * d + self.second, other.first * d + other.second])
+        pairs, at = np.unique(pairs, return_inverse=True)
+        return Gram(
+            self.own + other.own,
+            (pairs // d).astype(np.int32),
+            (pairs % d).astype(np.int32),
+            np.bincount(at, weights=np.concatenate([self.together, other.together]), minlength=len(pairs)),
+            self.xty + other.xty,
+            self.n + other.n,
+            self.sum_y + other.sum_y,
+        )
+
 
 def _gram_rows(encoded: DataFrame, label: str, by: list[str]) -> DataFrame:
+    """Counts of every pair of active positions ``i <= j``, with the label sum where they are equal.
+
+    The pair -1, -1 stands for the row itself.  Positions rise within ``active``.
+    """
     act = F.col("active")
-    pairs = F.flatten(F.transform(act, lambda i: F.transform(act, lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    singles = F.transform(act, lambda i: F.struct(i.alias("i"), F.lit(-1).alias("j")))
+    pairs = F.flatten(
+        F.transform(
+            act, lambda i, k: F.transform(F.slice(act, k + 1, F.size(act)), lambda j: F.struct(i.alias("i"), j.alias("j")))
+        )
+    )
     total = F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    keys = F.concat(pairs, singles, total)
-    rows = encoded.select(*by, F.col(label).cast(_EXACT).alias("y"), F.explode(keys).alias("k"))
+    rows = encoded.select(*by, F.col(label).cast(_EXACT).alias("y"), F.explode(F.concat(pairs, total)).alias("k"))
     return rows.groupBy(*by, "k.i", "k.j").agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.sum(F.when(F.col("k.j") < 0, F.col("y"))).cast("double").alias("sum_y"),
+        F.coalesce(F.sum(F.when(F.col("k.i") == F.col("k.j"), F.col("y"))).cast("double"), F.lit(0.0)).alias("sum_y"),
     )
 
 
-def _assemble(found: pd.DataFrame, d: int) -> Gram:
-    found = found.sort_values(["i", "j"])
-    pairs, sums, total = found[found["j"] >= 0], found[(found["i"] >= 0) & (found["j"] < 0)], found[found["i"] < 0]
-    xty = np.zeros(d)
-    xty[sums["i"].to_numpy(dtype=np.int64)] = sums["sum_y"].fillna(0.0).to_numpy()
-    return Gram(
-        pairs["i"].to_numpy(dtype=np.int64),
-        pairs["j"].to_numpy(dtype=np.int64),
-        pairs["cnt"].to_numpy(dtype=np.float64),
-        xty,
-        int(total["cnt"].sum()),
-        float(total["sum_y"].fillna(0.0).sum()),
-    )
+def _assemble(found: pa.Table, d: int) -> Gram:
+    i, j, count, sum_y = (found.column(c).to_numpy() for c in ("i", "j", "cnt", "sum_y"))
+    pair = np.flatnonzero(i < j)
+    # One order for all runs, so that sums come out the same.
+    pair = pair[np.lexsort((j[pair], i[pair]))]
+    term, total = np.flatnonzero((i == j) & (i >= 0)), np.flatnonzero(i < 0)
+    own, xty = np.zeros(d), np.zeros(d)
+    own[i[term]], xty[i[term]] = count[term], sum_y[term]
+    together = count[pair].astype(np.float64)
+    return Gram(own, i[pair], j[pair], together, xty, int(count[total].sum()), float(sum_y[total].sum()))
 
 
 def gram(encoded: DataFrame, d: int, label: str = "label") -> Gram:
     """``X'X``, ``X'y``, ``n`` and ``sum y`` of rows with ``active`` positions, in one aggregation."""
-    return _assemble(_gram_rows(encoded, label, []).toArrow().to_pandas(), d)
+    return _assemble(_gram_rows(encoded, label, []).toArrow(), d)
 
 
 def grams_by(encoded: DataFrame, d: int, key: str, keys: list, label: str = "label") -> dict:
     """One Gram for each of ``keys`` (for example holdout repeats), in one aggregation."""
-    found = _gram_rows(encoded, label, [key]).toArrow().to_pandas()
-    return {k: _assemble(found[found[key] == k], d) for k in keys}
+    found = _gram_rows(encoded, label, [key]).toArrow()
+    return {k: _assemble(found.filter(pc.equal(found.column(key), k)), d) for k in keys}
 
 
 def earlier_grams(encoded: DataFrame, d: int, key: str, label: str = "label") -> dict:
     """For each value of ``key`` but the smallest, the Gram of all rows with a smaller value."""
-    found = _gram_rows(encoded, label, [key]).toArrow().to_pandas()
+    found = _gram_rows(encoded, label, [key]).toArrow()
     total, grams = None, {}
-    for value, own in found.groupby(key):
-        own = own[["i", "j", "cnt", "sum_y"]]
-        if total is None:
-            total = own
-        else:
-            grams[value] = _assemble(total, d)
-            total = pd.concat([total, own]).groupby(["i", "j"], as_index=False).sum()
+    for value in sorted(pc.unique(found.column(key)).to_pylist()):
+        own = _assemble(found.filter(pc.equal(found.column(key), value)), d)
+        if total is not None:
+            grams[value] = total
+        total = total.plus(own) if total else own
     return grams
 
 
@@ -201,7 +221,7 @@ def fit_linear(
 def solve(g: Gram, tol: float = 1e-14) -> np.ndarray:
     """Solve the normal equations by conjugate gradients, scaled by how often each term occurs."""
     w, left = np.zeros(len(g.xty)), g.xty.copy()
-    scale = 1 / np.maximum(g.diagonal(), 1)
+    scale = 1 / np.maximum(g.own, 1)
     towards = scale * left
     size = left @ towards
     goal = tol**2 * size
