@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.llm import passengers
 from tagflow.sources.workspace import materialize
 
 # A repeated passage is removed if it has so many words.
@@ -104,16 +105,17 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .groupBy(F.col("id").alias("s_id"), F.col("body").alias("s_body"))
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("gone_from", "stop")))).alias("gone"))
     )
-    rows = docs.drop("lines_removed").withColumn("_doc", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body")))
+    rows = passengers.pack(docs, id_col, text_col).withColumn("_doc", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body")))
     found = rows.join(
         doomed, F.col("_doc.id").eqNullSafe(F.col("s_id")) & (F.col("_doc.body") == F.col("s_body")), "left"
     )
     kept = F.array_join(
         F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("gone", i)), "\n"
     )
-    return found.withColumns(
+    left = found.withColumns(
         {
             text_col: F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(kept),
             "lines_removed": F.coalesce(F.size("gone"), F.lit(0)),
         }
-    ).drop("_doc", "s_id", "s_body", "gone")
+    )
+    return passengers.unpack(left, docs.columns, id_col, text_col, new=("lines_removed",))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.llm import passengers
 from tagflow.sources.workspace import materialize
 
 MAX_COPIES = 3
@@ -138,7 +139,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: int = MAX_CO
     source whose target is zero.  A null source is a source.  Results do not depend on how
     the rows are partitioned; of rows equal in id, source and size any may get the copies.
     """
-    docs = docs.drop("source_size", "target", "copies")
+    needed, new = ("doc_id", "source", "size"), ("source_size", "target", "copies")
+    return passengers.unpack(_mix(passengers.pack(docs, *needed), weights, cap), docs.columns, *needed, new=new)
+
+
+def _mix(docs: DataFrame, weights: tuple[int, ...], cap: int) -> DataFrame:
     counted = materialize(docs.groupBy("source", "size").agg(F.count("*").alias("n")))
     totals = counted.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size"),
