@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import jobs, language, line_chunks, mixing, packing, simhash
+from tagflow.llm import jobs, language, line_chunks, mixing, packing, passengers, simhash
 from tagflow.sources.tables import table
 from tagflow.sources.workspace import checkpoint_root
 
@@ -19,19 +19,19 @@ from tagflow.sources.workspace import checkpoint_root
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose language can be told; those without a letter go."""
     trees = language.learn(docs.where(jobs.fold() != 0))
-    found = language.identify(docs, trees)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.identify(passengers.pack(docs, "text"), trees)
+    return passengers.unpack(found.where(F.col("lang_pred") != language.UNDETERMINED), docs.columns, "text")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages that an earlier document holds; documents left without a word go."""
-    cut = line_chunks.drop_repeated_chunks(docs)
+    used = ("doc_id", "text", "n_chars")
+    cut = line_chunks.drop_repeated_chunks(passengers.pack(docs, *used))
     touched = F.col("lines_removed") > 0
-    return (
-        cut.where(~touched | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("n_chars", F.when(touched, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-        .select(*docs.columns)
+    kept = cut.where(~touched | F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
+        "n_chars", F.when(touched, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     )
+    return passengers.unpack(kept, docs.columns, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
+    used = ("doc_id", "source", "text")
+    sized = passengers.pack(docs, *used).withColumn("size", mixing.word_count(F.col("text")))
     mixed = mixing.mix(sized).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return passengers.unpack(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns, *used)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
