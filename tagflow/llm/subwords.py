@@ -24,7 +24,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Parts remembered per Python worker in each of its memories, and as many older ones.  This
 # bounds the worker's memory and changes no result.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 150_000
 # Characters of text that are split into parts together, apart from a longer text.
 SPLIT_TOGETHER = 8_000_000
 
