@@ -60,7 +60,7 @@ def export_reads_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sighting lines present more than once across the exports (header and empty lines excluded)."""
     classified = ex.classify_lines(lines(spark, data_dir))
-    body = classified.where((F.col("outcome") != "header") & (F.col("line") != ""))
+    body = ex.drop_headers(lines(spark, data_dir)).where(F.col("line") != "")
     per_file = body.groupBy("line", "export_file").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("line")

@@ -91,6 +91,12 @@ def header_lookup(lines: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFra
     return F.broadcast(table)
 
 
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """``lines`` without those that equal the first line of their file."""
+    found = lines.join(header_lookup(lines), "export_file", "left")
+    return found.where(~F.coalesce(F.col("line") == F.col("header"), F.lit(False))).drop("header")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Classify every export line once.
 
