@@ -10,7 +10,6 @@ reaches the driver.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 from decimal import Decimal
 from typing import NamedTuple
