@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.timeparse import utc_hour
+from tagflow.sources.workspace import materialize
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
@@ -29,10 +30,24 @@ def on_time_hourly(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def suspected_repeats(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` hash like those of another row; every repeated row is among them.
+
+    Only the hashes are shuffled.  Those found twice are written first, so that Spark knows
+    their size: it broadcasts them while they are few, and unique rows then stay where they
+    are.  Equal hashes prove nothing: callers compare the rows that are left.
+    """
+    digest = F.xxhash64(*columns)
+    twice = rows.groupBy(digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    suspects = materialize(twice.select("_digest"))
+    return rows.join(suspects, digest == F.col("_digest"), "left_semi")
+
+
 def resent_documents(snapshots: DataFrame) -> DataFrame:
     """Groups of documents with equal ``time`` and ``value`` (nulls equal), at least two per group."""
     return (
-        snapshots.groupBy("time", "value")
+        suspected_repeats(snapshots, "time", "value")
+        .groupBy("time", "value")
         .agg(
             F.count(F.lit(1)).alias("n_copies"),
             F.min("snapshot_id").alias("first_id"),

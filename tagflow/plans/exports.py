@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagflow.operators import lifecycle, movement, presence, sales
 from tagflow.operators.counts import preview, stage_counts
+from tagflow.operators.quality import suspected_repeats
 from tagflow.sources import exports as ex
 from tagflow.sources.files import CONVERSION_FEATURE_SCHEMA, read_features, write_features
 from tagflow.sources.tables import table
@@ -59,9 +60,8 @@ def export_reads_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sighting lines present more than once across the exports (header and empty lines excluded)."""
-    classified = ex.classify_lines(lines(spark, data_dir))
     body = ex.drop_headers(lines(spark, data_dir)).where(F.col("line") != "")
-    per_file = body.groupBy("line", "export_file").agg(F.count(F.lit(1)).alias("n"))
+    per_file = suspected_repeats(body, "line").groupBy("line", "export_file").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("line")
         .agg(

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,33 @@ def test_error_summaries_are_consistent(spark, small_dir):
     assert pct == 0
 
 
+def test_error_summaries_by_hand(spark):
+    rows = [
+        (3, 7, "A", 3.0, 4.0),
+        (3, 7, None, 2.0, 8.0),
+        (3, 8, "A", 0.0, 2.0),
+        (3, 9, None, 1.0, 0.0),
+        (12, 1, "A", -2.0, 1.0),
+        (1, 1, "B", 7.0, 8.0),
+    ]
+    scored = spark.createDataFrame(rows, "month int, day_of_month int, zone string, actual double, prediction double")
+    errors = evaluate.row_errors(scored)
+    # Against the actual value: 1/3, 3, none (actual 0), 1, 3/2, 1/7.
+    assert evaluate.training_error(errors).first() == (6, pytest.approx((1 / 3 + 3 + 1 + 1.5 + 1 / 7) / 5), 5)
+    assert evaluate.trimmed_error(scored, "actual", "prediction").first() == (4, pytest.approx((1 / 3 + 1 + 1.5 + 1 / 7) / 4))
+    logs = [math.log(x) ** 2 for x in (5 / 4, 9 / 3, 3 / 1, 1 / 2, 9 / 8)]  # none at or below -1
+    metrics = evaluate.regression_metrics(errors).first()
+    assert metrics == (6, pytest.approx(52 / 6), pytest.approx(14 / 6), pytest.approx(math.sqrt(sum(logs) / 5)), 5)
+    # Against the prediction: 1/4, 3/4, 1, none (prediction 0), 3, 1/8.
+    by_day = {r["month_day"]: r["pct"] for r in evaluate.error_by_month_day(scored).collect()}
+    assert by_day == {"3 - 7": 50, "3 - 8": 100, "3 - 9": None, "12 - 1": 300, "1 - 1": 13}
+    by_zone = {r["zone"]: (r["n_rows"], r["mean_error"]) for r in evaluate.error_by_zone(scored).collect()}
+    assert by_zone == {"A": (3, pytest.approx(4.25 / 3)), None: (2, 0.75), "B": (1, 0.125)}
+    bins = evaluate.histogram(evaluate.residuals(scored), "residual", bins=3).orderBy("bin").collect()
+    # Residuals -1, -6, -2, 1, -3, -1 in bins of 7/3 from -6 to 1.
+    assert [r["n"] for r in bins] == [1, 2, 3]
+
+
 def test_repeated_holdout_has_five_models_and_errors(spark, small_dir):
     w = evaluation.zone_sales_repeated_holdout(spark, small_dir)
     assert sorted(r[0] for r in w.select("repeat").distinct().collect()) == [1, 2, 3, 4, 5]
@@ -122,8 +151,6 @@ def test_backtest_equals_one_fit_per_month(spark, small_dir):
 
 
 def test_saved_model_accuracy_row_by_row(spark, small_dir):
-    import math
-
     from tagflow.plans import evaluation, exports, snapshots
     from tagflow.sources.tables import table
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tagflow.operators import approx, lifecycle, sales
+from tagflow.operators import approx, lifecycle, quality, sales
 from tagflow.plans import snapshots, snapshots_sql
 from tagflow.sources import snapshots as sn
 
@@ -222,3 +222,9 @@ def test_united_reads_ignore_order_and_repeats(spark, odd_dir):
     one = lifecycle.united_lifecycles(lifecycle.unite_reads(*sets))
     other = lifecycle.united_lifecycles(lifecycle.unite_reads(sets[1], sets[0], sets[1]))
     assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def test_only_repeated_rows_are_suspected(spark):
+    rows = [(1, 0.0, "a"), (2, -0.0, "a"), (3, None, "a"), (4, None, "a"), (5, 1.0, None), (6, 2.0, None), (7, None, None)]
+    df = spark.createDataFrame([(n, (x, y)) for n, x, y in rows], "n int, value struct<x: double, y: string>")
+    assert sorted(r["n"] for r in quality.suspected_repeats(df, "value").collect()) == [1, 2, 3, 4]

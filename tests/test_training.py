@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +142,33 @@ def test_log10_model_predicts_in_units(spark, small_dir):
     assert all(abs(r["prediction"] - 10 ** r["score"]) < 1e-9 * max(1.0, r["prediction"]) for r in rows)
 
 
+@pytest.mark.parametrize("measure", ["revenue", "log10"])
+def test_other_measures_equal_the_row_by_row_fit(spark, small_dir, measure):
+    table = snapshots.revenue_features_of if measure == "revenue" else snapshots.sales_features
+    rows = [r.asDict() for r in table(spark, small_dir).collect()]
+    labels = [r["label"] for r in rows]
+    mean, std = np.mean(labels), np.std(labels)
+    per_zone = Counter(r["zone"] for r in rows)
+    rows = [r for r in rows if per_zone[r["zone"]] > 20 and r["zone"] != "Exit Gate North"]
+    if measure == "revenue":
+        kept = [(r, (r["label"] - mean) / std) for r in rows if (r["label"] - mean) / std < 0.25]
+    else:
+        kept = [(r, math.log10(r["label"])) for r in rows if r["label"] > 0]
+    assert kept
+    terms = sorted({(f, str(r[f])) for r, _ in kept for f in encoding.SALES_FIELDS if f != "month"})
+    terms += [("month", str(m)) for m in range(1, 13)]
+    at = {term: k for k, term in enumerate(terms)}
+    active = [[at[f, str(r[f])] for f in encoding.SALES_FIELDS] for r, _ in kept]
+    weights = brute_force_gd(dense(active, len(terms)), np.array([y for _, y in kept]), 2500, 0.01, True)
+    if measure == "revenue":
+        got = {(r["field"], str(r["value"])): r["weight"] for r in training.revenue_zone_sales_model(spark, small_dir).collect()}
+        assert got == pytest.approx(dict(zip([*terms, ("intercept", "None")], weights)), abs=1e-9)
+    else:
+        key = lambda r: tuple(str(r[f]) for f in encoding.SALES_FIELDS)
+        got = {key(r): r["score"] for r in training.log10_zone_sales_model(spark, small_dir).collect()}
+        assert got == pytest.approx({key(r): weights[a].sum() + weights[-1] for (r, _), a in zip(kept, active)}, abs=1e-9)
+
+
 def test_prepared_rows_are_below_cut_and_standardized(spark, odd_dir):
     prepared = snapshots.prepared_zone_sales(spark, odd_dir)
     assert prepared.where(F.col("label") >= 0.25).count() == 0
