@@ -15,11 +15,17 @@ Neighbouring windows mostly share it and form one run.  Spark groups the runs by
 * a run whose whole stretch of bytes is found again is repeated throughout;
 * the others, at the edges of repeats, are looked at again with the next longer names; at the
   full length every window is its own representative, so nothing is left open.
+
+Strings count as equal if two independent hashes of 64 bits agree: the name, and a digest of
+the stretch or, at the full length, a second name.  Every table of one length is removed once
+the next length has been cut out of it, so the disk holds one length at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,13 +33,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.sources.workspace import materialize
+from tagflow.sources.workspace import held, materialize
 
 LENGTH = 400
 # Lengths of the names that represent a window; each is a sum of few powers of two.
-NAME_LENGTHS = (144, 336, 400)
+NAME_LENGTHS = (144, 336, 384, 400)
 
-_BYTE_NAMES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
+# Two independent namings of single bytes.
+_BYTE_NAMES, _SECOND_NAMES = np.random.default_rng(3).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 
 RUN = "id long, body long, start long, stop long, name long, stretch long, own_repeat boolean, copies long"
 
@@ -47,9 +54,9 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return both
 
 
-def names(data: np.ndarray, length: int) -> np.ndarray:
+def names(data: np.ndarray, length: int, byte_names: np.ndarray = _BYTE_NAMES) -> np.ndarray:
     """Names of the strings of ``length`` bytes at all positions, equal for equal strings."""
-    doubled, size, found, covered = _BYTE_NAMES[data], 1, None, 0
+    doubled, size, found, covered = byte_names[data], 1, None, 0
     while True:
         if length & size:
             if found is None:
@@ -77,13 +84,14 @@ def runs(data: bytes, length: int, name_length: int) -> dict[str, np.ndarray]:
     """Runs of windows with the same representative: ``start`` and ``stop``, the first and last
     window; its ``name``; ``stretch``, the name of all bytes they cover; and ``own_repeat``,
     whether the representative may occur there twice."""
-    at = names(np.frombuffer(data, dtype=np.uint8), name_length)
+    values = np.frombuffer(data, dtype=np.uint8)
+    at = names(values, name_length)
     low = _smallest(at, length - name_length + 1)
     firsts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
     lasts = np.concatenate([firsts[1:] - 1, [len(low) - 1]])
     found = low[firsts]
     if name_length == length:
-        stretches, twice = found, lasts > firsts
+        stretches, twice = names(values, length, _SECOND_NAMES)[firsts], lasts > firsts
     else:
         digests = [xxhash.xxh3_64_digest(data[a:b]) for a, b in zip(firsts.tolist(), (lasts + length).tolist())]
         stretches = np.frombuffer(b"".join(digests), dtype="<i8")
@@ -129,37 +137,37 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, name_lengths: tuple[i
 
     ``texts`` has ``id, body, bytes``.  ``name_lengths`` grow up to ``length``.
     """
-    spans = None
-    open_stretches = texts.select("id", "body", F.lit(0).cast("long").alias("start"), F.lit(1).cast("long").alias("copies"), "bytes")
+    spans = []
+    stretches = texts.select("id", "body", F.lit(0).cast("long").alias("start"), F.lit(1).cast("long").alias("copies"), "bytes")
+    upcoming = ExitStack()  # removes the stretches of the next length once that is done
     for name_length in name_lengths:
-        found = materialize(_find_runs(open_stretches, length, name_length))
-        full = name_length == length
-        # At full length the representative is the window itself.
-        same = ["name"] if full else ["name", "stretch"]
-        place = F.struct("id", "body", "start", "stop")
-        kinds = found.groupBy(*same).agg(
-            F.sum("copies").alias("n"), F.max("own_repeat").alias("own_repeat"), F.min(place).alias("place")
-        )
-        if full:
-            whole = kinds.where("n > 1 or place.stop > place.start").select(*same)
-        else:
-            kinds = materialize(kinds)
-            whole = kinds.where("n > 1").select(*same)
-        covered = found.where("copies = 1").join(whole, same).select(
-            "id", "body", "start", (F.col("stop") + length).alias("stop")
-        )
-        spans = covered if spans is None else spans.union(covered)
-        if full:
-            return spans
-        # A name needs another look if one of its stretches is unique and it occurs again.
-        unsure = kinds.groupBy("name").agg(
-            F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.max("own_repeat").alias("own_repeat")
-        ).where("fewest = 1 and (kinds > 1 or own_repeat)")
-        again = kinds.join(unsure.select("name"), "name").select(
-            "place.*", F.least("n", F.lit(2)).alias("copies")
-        )
-        open_stretches = materialize(_cut_out(open_stretches, again, length))
-    return spans
+        with ExitStack() as level:
+            level.enter_context(upcoming.pop_all())
+            found = level.enter_context(held(_find_runs(stretches, length, name_length)))
+            kinds = found.groupBy("name", "stretch").agg(
+                F.sum("copies").alias("n"),
+                F.max("own_repeat").alias("own_repeat"),
+                F.min(F.struct("id", "body", "start", "stop")).alias("place"),
+            )
+            if name_length == length:
+                repeated = F.expr("n > 1 or own_repeat")
+            else:
+                kinds = level.enter_context(held(kinds))
+                repeated = F.expr("n > 1")
+            covered = found.where("copies = 1").join(kinds.where(repeated).select("name", "stretch"), ["name", "stretch"])
+            spans.append(materialize(covered.select("id", "body", "start", (F.col("stop") + length).alias("stop"))))
+            if name_length < length:
+                stretches = upcoming.enter_context(held(_cut_out(stretches, _unsure(kinds), length)))
+    return reduce(DataFrame.union, spans)
+
+
+def _unsure(kinds: DataFrame) -> DataFrame:
+    """Places that need another look: one of the stretches around their name is unique, and the
+    name occurs again."""
+    names_left = kinds.groupBy("name").agg(
+        F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.max("own_repeat").alias("own_repeat")
+    ).where("fewest = 1 and (kinds > 1 or own_repeat)")
+    return kinds.join(names_left.select("name"), "name").select("place.*", F.least("n", F.lit(2)).alias("copies"))
 
 
 def _cut_out(stretches: DataFrame, places: DataFrame, length: int) -> DataFrame:
