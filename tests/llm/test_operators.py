@@ -187,10 +187,20 @@ def test_repetition_measures_by_hand(spark):
     assert (rows[None].n_words, rows[None].base_failed) == (0, True)
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    letters = random.Random(1).choices("abcdefgh", k=1500)
-    p = "".join(letters)
-    texts = ["a" * 500, "ab" * 300, "x" * 399, None, "é" * 250, p, "q" + p[100:700] + "r" + p[650:1060], p[800:1200], p]
+def spliced(seed):
+    """Texts of pieces of one string, most of them about as long as a repeat must be."""
+    rng = random.Random(seed)
+    whole = "".join(rng.choices("abcdefgh", k=3000))
+    pieces = lambda: [whole[at : at + rng.randint(370, 470)] for at in rng.choices(range(2500), k=rng.randint(1, 6))]
+    return [rng.choice("xyz").join(pieces()) for _ in range(20)]
+
+
+P = "".join(random.Random(1).choices("abcdefgh", k=1500))
+EDGES = ["a" * 500, "ab" * 300, "x" * 399, None, "é" * 250, P, "q" + P[100:700] + "r" + P[650:1060], P[800:1200], P]
+
+
+@pytest.mark.parametrize("texts", [EDGES, spliced(1), spliced(2)], ids=["edges", "spliced", "spliced again"])
+def test_repeated_strings_equal_brute_force(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(x[i : i + 400] for x in data for i in range(len(x) - 399))
     expected = []
@@ -275,6 +285,30 @@ def test_attention_slopes_and_windows():
     assert model.score([texts[1][:49]])[0] == pytest.approx(model.score([changed[:49]])[0])
 
 
+def test_attention_slopes_equal_numeric_derivatives():
+    model = attention.AttentionModel(np.arange(2000, 0, -1).astype(float))
+    rng = np.random.default_rng(2)
+    model.weights = {name: w.astype(np.float64) + 0.3 * rng.standard_normal(w.shape) for name, w in model.weights.items()}
+    ids = rng.integers(0, 60, 70)
+    windows = attention.windows_of(model.symbol[ids])
+    classes = np.full(windows.shape[0] * attention.STRIDE, -1)
+    classes[: len(ids)] = model.token_class[ids]
+
+    def loss():
+        logits = model._forward(windows)[-1].reshape(-1, attention.CLASSES)[: len(ids)]
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(ids)), classes[: len(ids)]]).mean()
+
+    slopes = model._slopes(windows, classes.reshape(-1, attention.STRIDE))
+    for name, weights in model.weights.items():
+        for at in [np.unravel_index(np.abs(slopes[name]).argmax(), weights.shape), (3,) * weights.ndim]:
+            value = weights[at]
+            sides = []
+            for weights[at] in (value + 1e-5, value - 1e-5):
+                sides.append(loss())
+            weights[at] = value
+            assert slopes[name][at] == pytest.approx((sides[0] - sides[1]) / 2e-5, rel=1e-4, abs=1e-8)
+
+
 def test_word_scores_equal_the_counts(spark):
     docs = documents(spark, TEXTS)
     found = scoring.score_documents(docs, "coalesce(doc_id, 0) % 3 <> 1").collect()
