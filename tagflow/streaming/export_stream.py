@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tagflow.operators import sales
 from tagflow.sources import exports as ex
+from tagflow.sources.workspace import held
+from tagflow.streaming.backlog import arrived, batch_size
 from tagflow.streaming.lifecycle_merge import LifecycleTable
 
 EXPORT_LINE_SCHEMA = "line_no bigint, line string, export_file string"
@@ -24,23 +26,27 @@ def start_export_stream(
     """Start the stream over Parquet export files under ``source`` (partitioned by ``export_file``).
 
     State, quarantine and the stream checkpoint live under ``root``.  With
-    ``available_now`` the query processes what is there and stops.
+    ``available_now`` the query processes what is there and stops.  A batch takes
+    ``files_per_trigger`` files, or more if many wait at the start.
     """
     store = LifecycleTable(spark, f"{root}/lifecycles")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("export_file", "line_no", "line")
-        classified = ex.classify_lines(lines)
-        classified.where(F.col("outcome") == "reject").select(*ex.REJECT_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/quarantine/batch={batch_id}")
-        reads = classified.where(F.col("outcome") == "read").select(*ex.READ_COLUMNS)
         files = [r["export_file"] for r in lines.select("export_file").distinct().collect()]
-        store.merge(reads, files, base=batch_id, target=batch_id + 1)
+        rejected = F.col("outcome") == "reject"
+        typed = ex.classify_lines(lines).where(F.col("outcome") != "header")
+        # Lines are parsed once; only the text of rejected ones is needed again.
+        with held(typed.withColumn("line", F.when(rejected, F.col("line")))) as classified:
+            classified.where(rejected).select(*ex.REJECT_COLUMNS).write.mode("overwrite").parquet(
+                f"{root}/quarantine/batch={batch_id}"
+            )
+            reads = classified.where(F.col("outcome") == "read").select(*ex.READ_COLUMNS)
+            store.merge(reads, files, base=batch_id, target=batch_id + 1)
 
     stream = (
         spark.readStream.schema(EXPORT_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", batch_size(arrived(spark, source, EXPORT_LINE_SCHEMA), files_per_trigger))
         .parquet(source)
     )
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagflow.operators import lifecycle, presence
 from tagflow.sources import exports as ex
 from tagflow.sources.workspace import held
+from tagflow.streaming.backlog import batch_size
 from tagflow.streaming.merged_table import MergedTable
 
 # Mergeable lifecycle summary: ordering-key structs for the first and last read.
@@ -66,14 +67,16 @@ def merge_export_files(spark: SparkSession, lines: DataFrame, root: str, files_p
     """Merge every not-yet-merged export file, in ascending name order, into the table.
 
     A stop at any point loses at most the batch in flight; the next run starts from the
-    last committed version and skips the files it already holds.
+    last committed version and skips the files it already holds.  A batch takes
+    ``files_per_batch`` files, or more if many wait.
     """
     store = LifecycleTable(spark, root)
     done = store.merged_files()
     names = [r["export_file"] for r in lines.select("export_file").distinct().collect()]
     pending = sorted(f for f in names if f not in done)
-    for i in range(0, len(pending), files_per_batch):
-        batch = pending[i : i + files_per_batch]
+    size = batch_size(len(pending), files_per_batch)
+    for i in range(0, len(pending), size):
+        batch = pending[i : i + size]
         reads = ex.export_reads(lines.where(F.col("export_file").isin(batch)))
         base = store.latest()
         store.merge(reads, batch, base, base + 1)

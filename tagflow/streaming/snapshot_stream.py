@@ -19,6 +19,7 @@ from tagflow.functions.timeparse import utc_day
 from tagflow.operators import lifecycle
 from tagflow.sources import snapshots as sn
 from tagflow.sources.workspace import held
+from tagflow.streaming.backlog import arrived, batch_size
 from tagflow.streaming.merged_table import MergedTable
 
 _READ = "ts timestamp, sold int, zone string, product_group string"
@@ -84,6 +85,8 @@ def start_snapshot_stream(
 ):
     """Start the stream over snapshot files under ``source``; state lives under ``root``.
 
+    A batch takes ``files_per_trigger`` files, or more if many wait at the start.
+
     ``state_partitions`` (default: the cluster's cores) is the number of partitions of the
     per-tag state.  Spark fixes it at the stream's first start and records it in the
     checkpoint, so it is applied only while the query starts.
@@ -95,7 +98,7 @@ def start_snapshot_stream(
 
     stream = (
         spark.readStream.schema(sn.SNAPSHOT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", batch_size(arrived(spark, source, sn.SNAPSHOT_SCHEMA), files_per_trigger))
         .parquet(source)
     )
     summaries = lifecycle.state_summary(sn.snapshot_reads(stream))

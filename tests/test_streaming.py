@@ -3,7 +3,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from tagflow.plans import exports, snapshots
-from tagflow.streaming import export_stream, snapshot_stream
+from tagflow.streaming import backlog, export_stream, snapshot_stream
+from tagflow.streaming.lifecycle_merge import LifecycleTable, merge_export_files
 from tagflow.streaming.merged_table import MergedTable, parts
 
 
@@ -68,7 +69,6 @@ def test_merged_table_reads_every_version_and_writes_little(spark, scratch):
 
 def test_a_stopped_merge_is_repeated_without_counting_twice(spark, small_dir, scratch):
     from tagflow.sources import exports as ex
-    from tagflow.streaming.lifecycle_merge import LifecycleTable
 
     raw = exports.lines(spark, small_dir)
     files = sorted(r[0] for r in raw.select("export_file").distinct().collect())
@@ -85,3 +85,19 @@ def test_a_stopped_merge_is_repeated_without_counting_twice(spark, small_dir, sc
     assert same(store.lifecycles(), exports.tag_lifecycles(spark, small_dir))
     assert same(store.conversion_rate(), exports.conversion_rate(spark, small_dir))
     assert store.merged_files() == set(files)
+
+
+def test_many_waiting_files_take_few_batches(spark, small_dir, scratch, monkeypatch):
+    assert [backlog.batch_size(n) for n in (0, 2, 8, 9, 480)] == [1, 1, 1, 2, 60]
+    assert backlog.batch_size(9, least=5) == 5
+    monkeypatch.setattr(backlog, "MOST_BATCHES", 2)
+    # Five export files made of two for this test, by line number.
+    raw = exports.lines(spark, small_dir)
+    part = F.concat("export_file", F.lit("-"), (F.col("line_no") % 3).cast("string"))
+    lines = raw.withColumn("export_file", part).where(~F.endswith("export_file", F.lit("jan_b000_00.csv-2")))
+    lines.repartition("export_file").write.partitionBy("export_file").parquet(f"{scratch}/src")
+    got = export_stream.run_export_stream(spark, f"{scratch}/src", f"{scratch}/job")
+    merged = merge_export_files(spark, lines, f"{scratch}/merge")
+    assert LifecycleTable(spark, f"{scratch}/job/lifecycles").latest() == merged.latest() == 2
+    assert len(merged.merged_files()) == 5
+    assert same(merged.conversion_rate().select("conversion_rate"), got.select("label"))
