@@ -85,8 +85,8 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between min and max; each half-open except the last, which is closed.
 
     When all values are equal the range is widened by 0.5 on each side.  All ``bins`` rows
-    are returned, empty ones with ``n = 0``.  Values are binned by comparing with the
-    bin edges ``lo + i * w`` themselves, so a value on an edge lands where the edges say.
+    are returned, empty ones with ``n = 0``.  A value on an edge ``lo + i * w`` belongs to the
+    bin above it, also where rounding leaves it less than a billionth of a width below.
     """
     spark = df.sparkSession
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
@@ -101,7 +101,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         return edges.select("bin", F.lit(None).cast("double").alias("lower"),
                             F.lit(None).cast("double").alias("upper"), F.lit(0).cast("long").alias("n"))
     w = (hi - lo) / bins
-    v = F.col("v")
+    v = F.col("v") + F.lit(w * 1e-9)
     guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(1)), F.lit(bins))
 
     def lower_of(b: Column) -> Column:

@@ -13,14 +13,14 @@ FROM p, r
 
 
 def _histogram(values: str) -> str:
-    """Ten equal-width bins: a value lands in the highest bin whose lower edge it reaches."""
+    """Ten equal-width bins: a value lands in the highest bin whose lower edge it reaches, up to rounding."""
     return f"""
 WITH v AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL),
 r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
 b AS (SELECT CAST(range AS INT) AS bin FROM range(1, 11)),
 e AS (SELECT bin, lo + (bin - 1) * ((hi - lo) / 10) AS lower, lo + bin * ((hi - lo) / 10) AS upper FROM b, r),
-placed AS (SELECT (SELECT max(bin) FROM e WHERE v.x >= e.lower) AS bin FROM v)
+placed AS (SELECT (SELECT max(bin) FROM e WHERE v.x + (e.upper - e.lower) * 1e-9 >= e.lower) AS bin FROM v)
 SELECT e.bin, e.lower, e.upper, CAST(count(placed.bin) AS BIGINT) AS n
 FROM e LEFT JOIN placed ON placed.bin = e.bin
 GROUP BY e.bin, e.lower, e.upper

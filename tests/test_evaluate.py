@@ -16,6 +16,13 @@ def test_histogram_edges_and_empty_bins(spark):
     assert rows[0]["lower"] == 0.0 and rows[-1]["upper"] == pytest.approx(10.0)
 
 
+def test_histogram_edges_are_not_moved_by_rounding(spark):
+    # 0.3 is below 3 * 0.1 in floating point, 0.6 below 6 * 0.1.
+    df = spark.createDataFrame([(i / 10,) for i in range(11)], "v double")
+    rows = evaluate.histogram(df, "v").orderBy("bin").collect()
+    assert [r["n"] for r in rows] == [1] * 9 + [2]
+
+
 def test_histogram_of_equal_values(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     rows = evaluate.histogram(df, "v").orderBy("bin").collect()
