@@ -285,6 +285,35 @@ def test_attention_slopes_and_windows():
     assert model.score([texts[1][:49]])[0] == pytest.approx(model.score([changed[:49]])[0])
 
 
+def test_texts_to_learn_from_are_encoded_in_groups():
+    class Encoder:
+        groups: list = []
+
+        def encode_all(self, texts):
+            self.groups.append(len(texts))
+            return [np.full(len(text.split()), 7, dtype=np.uint32) for text in texts]
+
+    # Texts made up for this test; two hold no word.
+    found = list(scoring._encoded([b"a b", None, b"c", b" ", b"d e f"] * 40, Encoder()))
+    assert [len(ids) for ids in found] == [3, 2, 4] * 40
+    assert Encoder.groups == [120]
+
+
+def test_attention_works_on_few_windows_at_a_time_and_bears_large_scores():
+    model = attention.AttentionModel(np.arange(2000, 0, -1).astype(float))
+    rng = np.random.default_rng(4)
+    windows = rng.integers(0, 1000, (3 * attention.SLOPES_TOGETHER + 5, attention.WINDOW))
+    classes = rng.integers(-1, attention.CLASSES, (len(windows), attention.STRIDE))
+    whole = model._summed_slopes(windows, classes, np.float32(1 / (classes >= 0).sum()))
+    for name, slope in model._slopes(windows, classes).items():
+        assert np.allclose(slope, whole[name], atol=1e-6), name
+    ids = [rng.integers(0, 2000, 50)]
+    model.weights["bias"] += 500
+    high = model.score(ids)
+    model.weights["bias"] -= 500
+    assert np.allclose(high, model.score(ids), rtol=1e-4)
+
+
 def test_attention_slopes_equal_numeric_derivatives():
     model = attention.AttentionModel(np.arange(2000, 0, -1).astype(float))
     rng = np.random.default_rng(2)
