@@ -374,6 +374,22 @@ def test_context_model_learns_from_every_text(spark):
     assert model.score([ids])[0] > before + 1
 
 
+def test_texts_are_encoded_once_for_counts_and_learning(spark):
+    definition = spark.sparkContext.broadcast(subwords.tokenizer_json())
+    own = subwords.encoder(definition.value)
+    texts = [b"Red green  blue", None, b" ", b"green tea"] * 5
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    coded = scoring._with_ids(rows, definition)
+    expected = scoring._ids(own, [scoring.words_of(t) for t in texts])
+    found = {r.doc_id: np.frombuffer(r.ids, dtype=scoring._id_type(own.vocab_size)).tolist() for r in coded.collect()}
+    assert found == {i: ids.tolist() for i, ids in enumerate(expected)}
+    counts = np.bincount(np.concatenate(expected), minlength=own.vocab_size)
+    assert (scoring._subword_counts(coded, own.vocab_size) == counts).all()
+    # Without the texts, only their ids are left to learn from; ten texts hold no word.
+    model = attention.AttentionModel(counts.astype(float))
+    assert scoring._train_on_all(coded.drop("text"), definition, model) == 10
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     middle = rng.standard_normal((40, 16))
